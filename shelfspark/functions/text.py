@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Unicode White_Space at either end of a text.
 _EDGE_SPACE = "(?U)^\\s+|\\s+$"
@@ -23,7 +24,7 @@ def normalise_title(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text).strip().casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalised_title(s: pd.Series) -> pd.Series:
     """Arrow-batched form of ``normalise_title`` (Spark has no NFC function)."""
     return s.map(normalise_title, na_action="ignore")

@@ -14,10 +14,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark import tables
+from shelfspark import sql_text as _q
+from shelfspark import storage, tables
 from shelfspark.functions import parse_price, price_category, rating_band, stock_flag
 from shelfspark.functions.times import as_utc
 from shelfspark.schemas import CURATED_COLUMNS, MAPPED_SCHEMA, RAW_SCHEMA
+from shelfspark.sources.curated import scan_curated, write_curated
 
 log = logging.getLogger(__name__)
 
@@ -200,3 +202,108 @@ def query_curate_in_memory(spark: SparkSession, root: str, run_time: datetime |
 
 def raw_input_schema():
     return RAW_SCHEMA
+
+
+# Reference SQL (DuckDB dialect, tables as views named like the stored tables)
+# stating what the queries above return.
+
+APPLY_MAPPING_SQL = (
+    "SELECT title, price_raw, rating, availability, detail_url, page AS source_page, scraped_at FROM raw_listings"
+)
+
+PARSE_PRICE_SQL = f"SELECT price_raw, {_q.price('price_raw')} AS price_gbp FROM (SELECT DISTINCT price_raw FROM raw_listings)"
+
+STOCK_FLAG_SQL = (
+    f"SELECT availability, {_q.in_stock('availability')} AS in_stock FROM (SELECT DISTINCT availability FROM raw_listings)"
+)
+
+RATING_BAND_SQL = f"SELECT rating, {_q.band('rating')} AS rating_band FROM (SELECT DISTINCT rating FROM raw_listings)"
+
+PRICE_CATEGORY_SQL = (
+    f"SELECT price_gbp, {_q.category('price_gbp')} AS price_category FROM (SELECT DISTINCT price_gbp FROM curated_books)"
+)
+
+VALID_PRICES_SQL = (
+    "SELECT title, rating, availability, detail_url, page AS source_page, scraped_at, price_gbp "
+    f"FROM (SELECT *, {_q.price('price_raw')} AS price_gbp FROM raw_listings) WHERE price_gbp > 0"
+)
+
+ROW_RECONCILIATION_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS rows_read, CAST(count(*) FILTER (WHERE p > 0) AS BIGINT) AS rows_kept, "
+    "CAST(count(*) - count(*) FILTER (WHERE p > 0) AS BIGINT) AS rows_dropped "
+    f"FROM (SELECT {_q.price('price_raw')} AS p FROM raw_listings)"
+)
+
+QUALITY_REPORT_RAW_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS total_rows, "
+    "CAST(sum(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_titles, "
+    "CAST(sum(CASE WHEN p IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_prices, "
+    "CAST(sum(CASE WHEN rating IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_ratings, "
+    "CAST(sum(CASE WHEN p <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_prices "
+    f"FROM (SELECT title, rating, {_q.price('price_raw')} AS p FROM raw_listings)"
+)
+
+RAW_PRICE_BY_RATING_SQL = (
+    "SELECT rating, CAST(count(*) AS BIGINT) AS book_count, "
+    f"{_q.round_half_up('avg(price_gbp)', 2)} AS avg_price_gbp, "
+    "round(min(price_gbp), 2) AS min_price_gbp, round(max(price_gbp), 2) AS max_price_gbp "
+    f"FROM {_q.curated_rows()} GROUP BY rating ORDER BY rating DESC NULLS LAST"
+)
+
+QUARANTINE_INVALID_SQL = (
+    "SELECT title, price_raw, rating, availability, detail_url, page AS source_page, scraped_at, "
+    "CASE WHEN price_raw IS NULL THEN 'missing' WHEN p IS NULL THEN 'unparseable' ELSE 'not_positive' END AS reason "
+    f"FROM (SELECT *, {_q.price('price_raw')} AS p FROM raw_listings) WHERE NOT coalesce(p > 0, false)"
+)
+
+
+def query_quarantine_invalid(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write every dropped raw row with its reason to its own location and read it back."""
+    target = location or storage.new_location(spark, "quarantine/invalid_prices")
+    quarantine(tables.raw_listings(spark, root)).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def query_curate(spark: SparkSession, root: str, run_time: datetime | None = None, location: str | None = None) -> DataFrame:
+    """The batch curate job: one pass that writes the curated table and counts rows read and kept.
+
+    Logs the reconciliation counts and a five-row sample, and returns the rows
+    as read back from the written location.
+    """
+    from shelfspark.operators.reports import sample_curated
+
+    target = location or storage.new_location(spark, "curated/books")
+    obs = Observation("curate")
+    write_curated(curate_frame(tables.raw_listings(spark, root), run_time, obs), target)
+    log_counts(obs, f"curate into {target}")
+    out = scan_curated(spark, target)
+    for row in sample_curated(out).collect():
+        log.info("sample: %s", {k: (str(v)[:40] if v is not None else None) for k, v in row.asDict().items()})
+    return out
+
+
+def query_curate_partition(
+    spark: SparkSession,
+    root: str,
+    year: str | None = None,
+    month: str | None = None,
+    day: str | None = None,
+    run_time: datetime | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Curate one upload-date partition (by default the latest one) and append it to a curated location.
+
+    The partition filter is on the date columns only, so on a date-partitioned
+    raw table it prunes directories and on a flat file it reaches the scan.
+    """
+
+    raw = tables.raw_listings(spark, root)
+    if year is None:
+        latest = raw.agg(F.max(F.struct("year", "month", "day")).alias("d")).first().d
+        year, month, day = latest.year, latest.month, latest.day
+    chosen = raw.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+    target = location or storage.new_location(spark, "curated/partition")
+    obs = Observation("curate_partition")
+    write_curated(curate_frame(chosen, run_time, obs), target)
+    log_counts(obs, f"curate {year}-{month}-{day} into {target}")
+    return scan_curated(spark, target)

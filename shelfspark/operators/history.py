@@ -13,8 +13,8 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from shelfspark import sql_text as _q
 from shelfspark import storage, tables
 from shelfspark.functions import parse_price, scrape_time, stock_flag
 from shelfspark.operators.curate import kept_price
@@ -192,10 +192,9 @@ class BookSnapshot:
         self.log_path = f"{self.location}/merged"
 
     def merged_partitions(self) -> DataFrame:
-        try:
+        if storage.path_exists(self.spark, self.log_path):
             return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "version int, year string, month string, day string")
+        return self.spark.createDataFrame([], "version int, year string, month string, day string")
 
     def current_version(self) -> int:
         v = self.merged_partitions().agg(F.max("version")).first()[0]
@@ -258,3 +257,37 @@ def query_book_snapshot_upsert(spark: SparkSession, root: str, location: str | N
     """Merge every upload partition of the raw table into a snapshot and return it."""
     snapshot = BookSnapshot(spark, location or storage.new_location(spark, "book_snapshot"))
     return snapshot.merge(tables.raw_listings(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+_TS = _q.scrape_time("scraped_at")
+_YMD = "CAST(year || month || day AS BIGINT)"
+
+LATEST_LISTING_PER_BOOK_SQL = (
+    "SELECT detail_url, title, price_raw, rating, availability, scraped_at, n_scrapes FROM ("
+    "SELECT *, count(*) OVER (PARTITION BY detail_url) AS n_scrapes, row_number() OVER (PARTITION BY detail_url "
+    f"ORDER BY {_TS} DESC NULLS LAST, {_YMD} DESC, price_raw NULLS LAST, availability NULLS LAST, "
+    "title NULLS LAST, scraped_at NULLS LAST, rating NULLS LAST) AS r "
+    "FROM raw_listings WHERE detail_url IS NOT NULL) WHERE r = 1"
+)
+
+_KEPT_TIMED = (
+    f"(SELECT *, {_TS} AS ts, {_YMD} AS ymd FROM (SELECT *, {_q.price('price_raw')} AS price_gbp FROM raw_listings) "
+    f"WHERE price_gbp > 0 AND detail_url IS NOT NULL AND {_TS} IS NOT NULL)"
+)
+
+PRICE_CHANGES_SQL = (
+    "SELECT detail_url, ts AS changed_at, old_price, price_gbp AS new_price FROM ("
+    "SELECT *, lag(price_gbp) OVER (PARTITION BY detail_url ORDER BY ts, ymd, price_gbp) AS old_price "
+    f"FROM {_KEPT_TIMED}) WHERE old_price IS NOT NULL AND old_price <> price_gbp"
+)
+
+BOOK_SNAPSHOT_UPSERT_SQL = (
+    "SELECT detail_url, title, price_gbp, rating, in_stock, last_scraped, first_scraped, n_seen FROM ("
+    f"SELECT detail_url, title, price_gbp, rating, {_q.in_stock('availability')} AS in_stock, ts AS last_scraped, "
+    "min(ts) OVER (PARTITION BY detail_url) AS first_scraped, "
+    "CAST(count(*) OVER (PARTITION BY detail_url) AS BIGINT) AS n_seen, "
+    "row_number() OVER (PARTITION BY detail_url ORDER BY ts DESC, price_gbp, ymd, title NULLS LAST, "
+    f"rating NULLS LAST, {_q.in_stock('availability')}) AS r FROM {_KEPT_TIMED}) WHERE r = 1"
+)

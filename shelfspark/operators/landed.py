@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import sql_text as _q
 from shelfspark import storage, tables
 from shelfspark.schemas import RECORD_FIELDS
 
@@ -134,3 +135,14 @@ def query_broken_lines(spark: SparkSession, root: str, location: str | None = No
 
 def query_landed_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     return landed_duplicate_files(tables.landed_lines(spark, root))
+
+
+# Reference SQL (DuckDB dialect): files whose ordered lines equal another file's.
+
+LANDED_DUPLICATE_FILES_SQL = (
+    "WITH f AS (SELECT source_file, CAST(count(*) AS BIGINT) AS n_lines, "
+    "string_agg(CAST(line_no AS VARCHAR) || chr(1) || line, chr(2) ORDER BY line_no) AS content "
+    "FROM landed_lines GROUP BY source_file) "
+    "SELECT a.source_file, min(b.source_file) AS twin_of, a.n_lines FROM f a JOIN f b "
+    "ON a.content = b.content AND a.source_file <> b.source_file GROUP BY a.source_file, a.n_lines"
+)

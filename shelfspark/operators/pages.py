@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from shelfspark import sql_text as _q
 from shelfspark import tables
 from shelfspark.functions.html import PRODUCT_CARD, PRODUCT_FIELDS, Field, extract_cards, parse_selector
 from shelfspark.functions.text import strip_unicode
@@ -414,3 +415,29 @@ EXAMPLE_FIELDS = [("heading", "h1", "text"), ("link", "a", "@href"), ("link_text
 def query_extract_with_custom_selectors(spark: SparkSession, root: str) -> DataFrame:
     pages = tables.catalogue_pages(spark, root).where(F.col("html").isNotNull())
     return extract_with_selectors(pages.select("fetch_id", "html"), EXAMPLE_CARD, EXAMPLE_FIELDS)
+
+
+# Reference SQL (DuckDB dialect) stating what the fetch-log queries return.
+
+SCAN_PAGES_SQL = (
+    "SELECT crawl_id, page, status, fetched_at, html FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY crawl_id, page ORDER BY fetched_at DESC, fetch_id DESC) AS r "
+    "FROM catalogue_pages) WHERE r = 1"
+)
+
+CRAWL_CUTOFF_SQL = (
+    "WITH p AS (SELECT crawl_id, page, status FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY crawl_id, page ORDER BY fetched_at DESC, fetch_id DESC) AS r "
+    f"FROM catalogue_pages WHERE page BETWEEN 1 AND {DEFAULT_PAGE_LIMIT}) WHERE r = 1), "
+    "g AS (SELECT crawl_id, page, status, coalesce(lag(page) OVER (PARTITION BY crawl_id ORDER BY page), 0) AS prev "
+    "FROM p), "
+    "s AS (SELECT c.crawl_id, "
+    "min(CASE WHEN g.status >= 400 THEN g.page END) AS err_page, "
+    f"least(coalesce(min(CASE WHEN g.page <> g.prev + 1 THEN g.prev + 1 END), {DEFAULT_PAGE_LIMIT} + 1), "
+    f"coalesce(max(g.page) + 1, 1)) AS gap_page "
+    "FROM (SELECT DISTINCT crawl_id FROM catalogue_pages) c LEFT JOIN g ON c.crawl_id = g.crawl_id GROUP BY c.crawl_id), "
+    "e AS (SELECT s.*, p.status AS err_status FROM s LEFT JOIN p ON s.crawl_id = p.crawl_id AND s.err_page = p.page) "
+    "SELECT p.crawl_id, p.page FROM p JOIN e ON p.crawl_id = e.crawl_id "
+    "WHERE p.page < least(coalesce(e.err_page, 1000000000), e.gap_page) "
+    "AND NOT (e.err_page IS NOT NULL AND e.err_page < e.gap_page AND e.err_status <> 404)"
+)

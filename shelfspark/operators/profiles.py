@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import sql_text as _q
 from shelfspark import tables
 from shelfspark.functions import parse_price, scrape_date, stock_flag
 from shelfspark.functions.text import normalised_title
@@ -161,3 +162,54 @@ def query_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def query_title_variants(spark: SparkSession, root: str) -> DataFrame:
     return title_variants(tables.raw_listings(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+_RAW_COLS = ", ".join(RAW_COLUMNS)
+
+DUPLICATE_LISTINGS_SQL = (
+    f"SELECT {_RAW_COLS}, CAST(count(*) AS BIGINT) AS n_copies FROM raw_listings "
+    f"GROUP BY {_RAW_COLS} HAVING count(*) >= 2"
+)
+
+HOT_BOOKS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, detail_url) AS INTEGER) AS rank, detail_url, n_rows, "
+    "n_rows / (SELECT count(*) FROM raw_listings) AS share FROM ("
+    "SELECT detail_url, CAST(count(*) AS BIGINT) AS n_rows FROM raw_listings WHERE detail_url IS NOT NULL "
+    "GROUP BY detail_url) ORDER BY rank LIMIT 10"
+)
+
+APPROX_TOP_BOOKS_SQL = (
+    "SELECT detail_url, CAST(count(*) AS BIGINT) AS approx_rows FROM raw_listings WHERE detail_url IS NOT NULL "
+    "GROUP BY detail_url HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_listings)"
+)
+
+AVAILABILITY_VALUES_SQL = (
+    f"SELECT availability, CAST(count(*) AS BIGINT) AS n_rows, {_q.in_stock('availability')} AS in_stock "
+    "FROM raw_listings GROUP BY availability"
+)
+
+DEFAULT_VALUE_COUNTS_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS total_rows, "
+    "CAST(count(*) FILTER (WHERE title = 'Unknown') AS BIGINT) AS unknown_titles, "
+    "CAST(count(*) FILTER (WHERE price_raw = '£0.00') AS BIGINT) AS zero_price_texts, "
+    "CAST(count(*) FILTER (WHERE rating = 0) AS BIGINT) AS zero_ratings, "
+    "CAST(count(*) FILTER (WHERE availability = 'Unknown') AS BIGINT) AS unknown_availability, "
+    f"CAST(count(*) FILTER (WHERE detail_url = '{DEFAULT_BASE_URL}/') AS BIGINT) AS bare_urls FROM raw_listings"
+)
+
+RAW_PARTITION_COUNTS_SQL = (
+    "SELECT year, month, day, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST(count(*) FILTER (WHERE {_q.price('price_raw')} > 0) AS BIGINT) AS n_kept, "
+    "CAST(count(DISTINCT detail_url) AS BIGINT) AS n_books FROM raw_listings GROUP BY year, month, day"
+)
+
+LATE_ARRIVALS_SQL = (
+    "SELECT year, month, day, CAST(count(*) AS BIGINT) AS n_late, CAST(max(lag) AS INTEGER) AS max_lag_days FROM ("
+    "SELECT year, month, day, date_diff('day', "
+    "CASE WHEN regexp_matches(substr(scraped_at, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+    "THEN CAST(try_strptime(substr(scraped_at, 1, 10), '%Y-%m-%d') AS DATE) END, "
+    "CAST(try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d') AS DATE)) AS lag FROM raw_listings) "
+    "WHERE lag > 0 GROUP BY year, month, day"
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import sql_text as _q
 from shelfspark import tables
 from shelfspark.functions import band_order, finite_or_null, is_finite
 from shelfspark.functions.labels import category_order
@@ -281,3 +282,95 @@ def query_approx_distinct_books(spark: SparkSession, root: str) -> DataFrame:
 
 def query_approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_price_quantiles(tables.curated_books(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+_P = _q.finite("price_gbp")
+
+PRICE_BY_RATING_SQL = (
+    "SELECT rating, CAST(count(*) AS BIGINT) AS book_count, "
+    f"{_q.round_half_up(f'avg({_P})', 2)} AS avg_price_gbp, "
+    f"round(min({_P}), 2) AS min_price_gbp, round(max({_P}), 2) AS max_price_gbp "
+    "FROM curated_books GROUP BY rating ORDER BY rating DESC NULLS LAST"
+)
+
+BAND_SUMMARY_SQL = (
+    "SELECT rating_band, CAST(count(*) AS BIGINT) AS total_books, "
+    f"{_q.round_half_up(f'avg({_P})', 2)} AS avg_price, "
+    "CAST(count(*) FILTER (WHERE in_stock) AS BIGINT) AS in_stock_count "
+    f"FROM curated_books GROUP BY rating_band ORDER BY {_q.band_rank('rating_band')}, rating_band"
+)
+
+_PENCE = "CAST(round(price_gbp * 100) AS BIGINT)"
+
+BEST_VALUE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY value_score DESC NULLS LAST, price_gbp, detail_url NULLS LAST, "
+    "title NULLS LAST) AS INTEGER) AS rank, title, price_gbp, rating, value_score FROM ("
+    f"SELECT *, CAST((200000 * rating + {_PENCE}) // (2 * {_PENCE}) AS DOUBLE) / 1000 AS value_score "
+    "FROM curated_books WHERE in_stock AND isfinite(price_gbp) AND price_gbp > 0) "
+    "ORDER BY rank LIMIT 15"
+)
+
+PREVIEW_CURATED_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, "
+    f"{_P} NULLS LAST, detail_url NULLS LAST, title NULLS LAST, scraped_at NULLS LAST) AS INTEGER) AS rank, "
+    "title, price_gbp, rating, rating_band, in_stock, scraped_at FROM curated_books ORDER BY rank LIMIT 20"
+)
+
+TOP_AFFORDABLE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, price_gbp NULLS LAST, "
+    "detail_url NULLS LAST, title NULLS LAST) AS INTEGER) AS rank, title, price_gbp, rating, rating_band "
+    "FROM curated_books WHERE in_stock AND price_gbp < 20 ORDER BY rank LIMIT 10"
+)
+
+QUALITY_REPORT_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS total_rows, "
+    "CAST(sum(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_titles, "
+    "CAST(sum(CASE WHEN price_gbp IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_prices, "
+    "CAST(sum(CASE WHEN rating IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_ratings, "
+    "CAST(sum(CASE WHEN price_gbp <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_prices FROM curated_books"
+)
+
+_CHEAPEST_ORDER = f"{_P} NULLS LAST, detail_url NULLS LAST, title NULLS LAST, rating NULLS LAST"
+
+CHEAPEST_IN_BAND_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY {_CHEAPEST_ORDER}) AS INTEGER) AS rank, title, price_gbp, rating "
+    "FROM curated_books WHERE rating_band = 'high' ORDER BY rank LIMIT 10"
+)
+
+CHEAPEST_PER_BAND_SQL = (
+    "SELECT rating_band, rank, title, price_gbp, rating FROM ("
+    f"SELECT *, CAST(row_number() OVER (PARTITION BY rating_band ORDER BY {_CHEAPEST_ORDER}) AS INTEGER) AS rank "
+    "FROM curated_books) WHERE rank <= 10"
+)
+
+PRICE_CATEGORY_COUNTS_SQL = (
+    "SELECT price_category, CAST(count(*) AS BIGINT) AS n_rows, "
+    "CAST(count(*) FILTER (WHERE in_stock) AS BIGINT) AS n_in_stock FROM curated_books GROUP BY price_category "
+    "ORDER BY CASE price_category WHEN 'budget' THEN 1 WHEN 'mid' THEN 2 WHEN 'premium' THEN 3 ELSE 4 END"
+)
+
+BAND_CATEGORY_MATRIX_SQL = (
+    "SELECT rating_band, price_category, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"{_q.round_half_up(f'avg({_P})', 2)} AS avg_price FROM curated_books GROUP BY rating_band, price_category"
+)
+
+CURATED_RUN_COUNTS_SQL = (
+    "SELECT processed_at, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT detail_url) AS BIGINT) AS n_books, "
+    "CAST(count(*) FILTER (WHERE in_stock) AS BIGINT) AS n_in_stock FROM curated_books GROUP BY processed_at "
+    "ORDER BY processed_at"
+)
+
+REPROCESSED_BOOKS_SQL = (
+    "SELECT detail_url, CAST(count(DISTINCT processed_at) AS BIGINT) AS n_runs, CAST(count(*) AS BIGINT) AS n_rows, "
+    "min(processed_at) AS first_run, max(processed_at) AS last_run FROM curated_books "
+    "WHERE detail_url IS NOT NULL GROUP BY detail_url HAVING count(DISTINCT processed_at) >= 2"
+)
+
+PRICE_RATING_CORRELATION_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS n_pairs, "
+    "CASE WHEN count(*) >= 2 AND var_samp(rating) > 0 AND var_samp(price_gbp) > 0 "
+    "THEN greatest(-1.0, least(1.0, corr(rating, price_gbp))) END AS pearson_r "
+    "FROM curated_books WHERE rating IS NOT NULL AND isfinite(price_gbp)"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import storage, tables
+from shelfspark.operators.reports import BAND_SUMMARY_SQL, band_summary
 
 
 def export_result(result: DataFrame, location: str) -> str:
@@ -25,9 +26,11 @@ def read_export(spark: SparkSession, location: str, schema) -> DataFrame:
 
 def query_export_result(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Export the band summary as CSV and read it back with its schema."""
-    from shelfspark.operators.reports import band_summary
-
     result = band_summary(tables.curated_books(spark, root))
     target = location or storage.new_location(spark, "exports/band_summary")
     export_result(result, target)
     return read_export(spark, target, result.schema)
+
+
+# Reference SQL (DuckDB dialect): the exported band summary reads back unchanged.
+EXPORT_RESULT_SQL = BAND_SUMMARY_SQL

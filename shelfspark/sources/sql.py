@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) for the readers and writers whose result is the stored table itself."""
+
+CURATED_COLUMNS_SQL = (
+    "title, rating, availability, detail_url, source_page, scraped_at, price_gbp, in_stock, price_category, "
+    "processed_at, rating_band"
+)
+
+# Writing the curated table twice to a new location gives every row twice.
+WRITE_CURATED_SQL = (
+    f"SELECT {CURATED_COLUMNS_SQL} FROM curated_books UNION ALL SELECT {CURATED_COLUMNS_SQL} FROM curated_books"
+)
+
+# Reading a band-partitioned copy of the curated table gives its rows, rating_band last.
+SCAN_CURATED_SQL = f"SELECT {CURATED_COLUMNS_SQL} FROM curated_books"

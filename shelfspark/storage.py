@@ -29,3 +29,10 @@ def work_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A location no earlier run has used, below the work root."""
     return f"{work_root(spark)}/shelfspark/{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through Hadoop's file system API (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.storage import path_exists
+
 
 def write_batch_log(batch: DataFrame, batch_id: int, location: str) -> None:
     (
@@ -33,10 +35,9 @@ def latest_per_key(spark: SparkSession, location: str, keys: list[str], columns:
 
     Keys compare NULL-safely (a NULL band or a global aggregate's empty key is one key).
     """
-    try:
-        log = spark.read.parquet(location)
-    except Exception:
+    if not path_exists(spark, location):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(location)
     if not keys:
         return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar()).select(columns)
     best = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
