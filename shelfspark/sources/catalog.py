@@ -57,7 +57,7 @@ def register_table(
     name = table_name(database, table)
     if spark.catalog.tableExists(f"{database}.{table}"):
         existing = _location_of(spark, name)
-        if existing and existing.rstrip("/").split("://")[-1] != location.rstrip("/").split("://")[-1]:
+        if existing and storage.qualified(spark, existing) != storage.qualified(spark, location):
             raise ValueError(f"{database}.{table} is registered at {existing}, not {location}")
     else:
         cols = f"({_ddl_columns(schema)})" if schema is not None else ""
@@ -66,7 +66,7 @@ def register_table(
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt} {options} {parts} LOCATION '{location}'"
         )
-    if spark.catalog.listColumns(f"{database}.{table}") and any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
         spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
     log.info("registered %s.%s at %s", database, table, location)
@@ -143,8 +143,8 @@ def evolve_schema(spark: SparkSession, database: str, table: str, location: str)
         spark.sql(f"DROP TABLE {name}")
         parts = f"PARTITIONED BY ({', '.join(_quote(p) for p in part_cols)})" if part_cols else ""
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} {parts} LOCATION '{location}'")
-        if part_cols:
-            spark.catalog.recoverPartitions(f"{database}.{table}")
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
+        spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
     return changes
 

@@ -9,19 +9,32 @@ from shelfspark.operators.reports import BAND_SUMMARY_SQL, band_summary
 
 
 def export_result(result: DataFrame, location: str) -> str:
-    """Replace ``location`` with the result as UTF-8 CSV: one header line, NULL as an empty field."""
+    """Replace ``location`` with the result as UTF-8 CSV: one header line, NULL as an empty field.
+
+    Fields holding a comma, a quote or a line break are quoted, with quotes doubled inside.
+    """
     (
         result.write.mode("overwrite")
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("nullValue", "")
+        .option("quote", '"')
+        .option("escape", '"')
         .csv(location)
     )
     return location
 
 
 def read_export(spark: SparkSession, location: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8").csv(location)
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .csv(location)
+    )
 
 
 def query_export_result(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
