@@ -15,23 +15,27 @@ DATE_PREFIX_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def scrape_time(scraped_at: Column) -> Column:
-    """Scrape text to a TIMESTAMP read as UTC; text of any other shape, or an invalid date, gives NULL."""
+    """Scrape text to a TIMESTAMP read as UTC; text of any other shape, or an invalid date, gives NULL.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(scraped_at, SCRAPE_TIME_PATTERN, i)
+    One pattern match validates the shape; the fields then sit at fixed
+    positions, so they are cut out with substrings instead of further regex work.
+    """
 
-    seconds = F.concat(part(6), F.coalesce(F.nullif(part(7), F.lit("")), F.lit(".0"))).cast("decimal(8,6)")
+    def at(pos: int, n: int) -> Column:
+        return F.substring(scraped_at, pos, n).cast("int")
+
+    seconds = F.concat(F.substring(scraped_at, 18, 2), F.rtrim(F.substring(scraped_at, 20, 8), F.lit("Z")))
     stamp = F.call_function(
         "try_make_timestamp",
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
+        at(1, 4),
+        at(6, 2),
+        at(9, 2),
+        at(12, 2),
+        at(15, 2),
+        seconds.cast("decimal(8,6)"),
         F.lit("UTC"),
     )
-    return F.when(scraped_at.rlike(SCRAPE_TIME_PATTERN) & (part(6).cast("int") < 60), stamp)
+    return F.when(scraped_at.rlike(SCRAPE_TIME_PATTERN) & (at(18, 2) < 60), stamp)
 
 
 def scrape_date(scraped_at: Column) -> Column:

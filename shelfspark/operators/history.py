@@ -77,34 +77,32 @@ def kept_timed_rows(raw: DataFrame) -> DataFrame:
 def price_changes(raw: DataFrame, bucket: str = "day") -> DataFrame:
     """Every scrape whose price differs from the book's previous scrape.
 
-    Order within a book: scrape time, upload date, price.  Exact repeats of
-    (book, time, date, price) cannot change the price, so they are removed first.
+    Order within a book: scrape time, upload date, price.  Rows are compared
+    with their predecessor inside (book, time bucket) groups, so no task holds
+    more than one bucket of a book.  The first row of a bucket is compared with
+    the last price of the book's previous non-empty bucket; that second window
+    sees one row per bucket.  Both branches read the same bucketed shuffle.
     """
-    keys = kept_timed_rows(raw).select("detail_url", "ts", "ymd", "price_gbp").distinct()
-    keyed = keys.withColumn("bucket", F.date_trunc(bucket, F.col("ts")))
-
-    last = keyed.groupBy("detail_url", "bucket").agg(
-        F.max(F.struct("ts", "ymd", "price_gbp")).alias("last")
+    rows = kept_timed_rows(raw).select(
+        "detail_url", "ts", "ymd", "price_gbp", F.date_trunc(bucket, F.col("ts")).alias("bucket")
     )
-    carry = last.select(
-        "detail_url",
-        "bucket",
-        F.lag("last.price_gbp").over(Window.partitionBy("detail_url").orderBy("bucket")).alias("carry"),
-    ).where(F.col("carry").isNotNull())
-    boundary = carry.select(
-        "detail_url",
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("bigint").alias("ymd"),
-        F.col("carry").alias("price_gbp"),
-        "bucket",
-        F.lit(True).alias("is_carry"),
+    w = Window.partitionBy("detail_url", "bucket").orderBy("ts", "ymd", "price_gbp")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = rows.select(
+        "*",
+        F.lag("price_gbp").over(w).alias("old_price"),
+        F.last("price_gbp").over(whole).alias("bucket_last"),
+    )
+    inside = ordered.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price_gbp")))
+    firsts = ordered.where(F.col("old_price").isNull())
+    carried = firsts.withColumn(
+        "carry", F.lag("bucket_last").over(Window.partitionBy("detail_url").orderBy("bucket"))
+    )
+    across = carried.where(F.col("carry").isNotNull() & (F.col("carry") != F.col("price_gbp")))
+    cols = [F.col("detail_url"), F.col("ts").alias("changed_at")]
+    return inside.select(*cols, "old_price", F.col("price_gbp").alias("new_price")).unionByName(
+        across.select(*cols, F.col("carry").alias("old_price"), F.col("price_gbp").alias("new_price"))
     )
-    rows = keyed.withColumn("is_carry", F.lit(False)).unionByName(boundary)
-    w = Window.partitionBy("detail_url", "bucket").orderBy(F.col("is_carry").desc(), "ts", "ymd", "price_gbp")
-    with_prev = rows.withColumn("old_price", F.lag("price_gbp").over(w))
-    return with_prev.where(
-        ~F.col("is_carry") & F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price_gbp"))
-    ).select("detail_url", F.col("ts").alias("changed_at"), "old_price", F.col("price_gbp").alias("new_price"))
 
 
 # Snapshot merge.

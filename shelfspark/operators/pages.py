@@ -149,6 +149,19 @@ def crawl_cutoff(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame
 
 # Card extraction.
 
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page rows over the cluster's cores when the scan yields fewer tasks than cores.
+
+    Parsing is CPU-bound, so a fetch log stored in a few large row groups would
+    otherwise parse on a handful of cores.  A scan that already has enough
+    tasks, as any large table has, is left alone and no HTML is shuffled.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
+
 _CARD_KEYS = [("fetch_id", LongType()), ("crawl_id", LongType()), ("page", IntegerType())]
 
 
@@ -191,8 +204,10 @@ def raw_cards(
                         cols[4 + j].append(v)
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow_schema)], schema=arrow_schema)
 
-    src = pages.select(
-        F.col("fetch_id").cast("bigint"), F.col("crawl_id").cast("bigint"), F.col("page").cast("int"), "html"
+    src = spread(
+        pages.select(
+            F.col("fetch_id").cast("bigint"), F.col("crawl_id").cast("bigint"), F.col("page").cast("int"), "html"
+        )
     )
     return src.mapInArrow(run, out_schema)
 
@@ -340,7 +355,7 @@ def extract_with_selectors(
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow_schema)], schema=arrow_schema)
 
     key = "page_id" if "page_id" in pages.columns else "fetch_id"
-    out = pages.select(F.col(key).cast("bigint").alias("page_id"), "html").mapInArrow(run, out_schema)
+    out = spread(pages.select(F.col(key).cast("bigint").alias("page_id"), "html")).mapInArrow(run, out_schema)
     if strip:
         out = out.select(
             "page_id", "card_no", *[strip_unicode(F.col(n)).alias(n) if f.read == "text" else F.col(n) for n, f in zip(names, specs)]
