@@ -50,6 +50,11 @@ def line_facts(lines: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(lines: DataFrame, declared: list[str] = RECORD_FIELDS) -> DataFrame:
+    """Per file: non-blank lines, broken lines, lines with string-typed rating or page, extra and missing keys.
+
+    Extra keys are deduplicated per (file, key) before they are gathered, so a
+    file's list is bounded by its distinct unexpected keys, not by its lines.
+    """
     facts = line_facts(lines)
     declared_arr = F.array(*[F.lit(k) for k in declared])
     missing_counts = [
@@ -60,16 +65,19 @@ def schema_drift_report(lines: DataFrame, declared: list[str] = RECORD_FIELDS) -
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("is_object")).alias("n_broken"),
         F.count_if(F.col("drift")).alias("n_drift"),
-        F.array_sort(
-            F.array_distinct(F.flatten(F.collect_list(F.array_except(F.col("keys"), declared_arr))))
-        ).alias("extra_keys"),
         *missing_counts,
     )
+    extra = (
+        facts.select("source_file", F.explode(F.array_except(F.col("keys"), declared_arr)).alias("key"))
+        .distinct()
+        .groupBy("source_file")
+        .agg(F.sort_array(F.collect_list("key")).alias("extra_keys"))
+    )
     missing = F.filter(
         F.array(*[F.when(F.col(f"missing_{i}") > 0, F.lit(k)) for i, k in enumerate(declared)]),
         lambda x: x.isNotNull(),
     )
-    return per_file.select(
+    return per_file.join(extra, "source_file", "left").select(
         "source_file",
         "n_lines",
         "n_broken",
