@@ -370,8 +370,18 @@ def query_scan_pages(spark: SparkSession, root: str) -> DataFrame:
     return scan_pages(tables.catalogue_pages(spark, root))
 
 
+def report_failed_crawls(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> list:
+    """Log every failed crawl with the page and status it stopped at; one row per crawl reaches the driver."""
+    failed = failed_crawls(pages, limit).orderBy("crawl_id").collect()
+    for r in failed:
+        log.warning("crawl %s failed at page %s with HTTP %s; its pages are not kept", r.crawl_id, r.page, r.status)
+    return failed
+
+
 def query_crawl_cutoff(spark: SparkSession, root: str, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
-    return crawl_cutoff(tables.catalogue_pages(spark, root), limit)
+    fetches = tables.catalogue_pages(spark, root)
+    report_failed_crawls(fetches, limit)
+    return crawl_cutoff(fetches, limit)
 
 
 def query_crawl_outcomes(spark: SparkSession, root: str, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
