@@ -10,6 +10,7 @@ book's previous bucket.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -178,10 +179,11 @@ def _combine(old: DataFrame, new: DataFrame) -> DataFrame:
 class BookSnapshot:
     """A table holding one current row per book, merged from upload partitions.
 
-    Layout under ``location``: ``versions/v=<n>/`` holds full snapshot versions
-    and ``merged/`` a log of (version, year, month, day).  A version counts only
-    once the log names it, so a run stopped between the two writes leaves the
-    committed state untouched and the next run simply redoes the merge.
+    Layout under ``location``: ``versions/<n>-<id>/`` holds full snapshot
+    versions, each in a folder of its own, and ``merged/`` a log of (version,
+    folder, year, month, day).  A version counts only once the log names it, so
+    a run stopped between the two writes leaves the committed state untouched
+    and the next run redoes the merge into a new folder; nothing is overwritten.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -192,17 +194,20 @@ class BookSnapshot:
     def merged_partitions(self) -> DataFrame:
         if storage.path_exists(self.spark, self.log_path):
             return self.spark.read.parquet(self.log_path)
-        return self.spark.createDataFrame([], "version int, year string, month string, day string")
+        return self.spark.createDataFrame([], "version int, folder string, year string, month string, day string")
+
+    def _latest(self):
+        return self.merged_partitions().agg(F.max(F.struct("version", "folder")).alias("v")).first().v
 
     def current_version(self) -> int:
-        v = self.merged_partitions().agg(F.max("version")).first()[0]
-        return int(v) if v is not None else 0
+        v = self._latest()
+        return int(v.version) if v is not None else 0
 
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
+        v = self._latest()
+        if v is None:
             return self.spark.createDataFrame([], _snapshot_schema())
-        return self.spark.read.parquet(f"{self.location}/versions/v={v}").select(SNAPSHOT_COLUMNS)
+        return self.spark.read.parquet(f"{self.location}/versions/{v.folder}").select(SNAPSHOT_COLUMNS)
 
     def merge(self, raw: DataFrame, partitions: list[tuple[str, str, str]] | None = None) -> DataFrame:
         """Merge every upload partition of ``raw`` not merged before (or only ``partitions``).
@@ -225,10 +230,11 @@ class BookSnapshot:
         batch = _batch_best(kept_timed_rows(batch_raw))
         merged = _combine(self.read(), batch)
         version = self.current_version() + 1
-        merged.write.mode("overwrite").parquet(f"{self.location}/versions/v={version}")
-        todo_df.select(F.lit(version).alias("version"), "year", "month", "day").write.mode("append").parquet(
-            self.log_path
-        )
+        folder = f"{version:06d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{self.location}/versions/{folder}")
+        todo_df.select(
+            F.lit(version).alias("version"), F.lit(folder).alias("folder"), "year", "month", "day"
+        ).write.mode("append").parquet(self.log_path)
         log.info("snapshot %s: merged %d partitions into version %d", self.location, len(todo_rows), version)
         return self.read()
 

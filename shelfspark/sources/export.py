@@ -9,12 +9,16 @@ from shelfspark.operators.reports import BAND_SUMMARY_SQL, band_summary
 
 
 def export_result(result: DataFrame, location: str) -> str:
-    """Replace ``location`` with the result as UTF-8 CSV: one header line, NULL as an empty field.
+    """Write the result to ``location`` as UTF-8 CSV: one header line, NULL as an empty field.
 
-    Fields holding a comma, a quote or a line break are quoted, with quotes doubled inside.
+    Fields holding a comma, a quote or a line break are quoted, with quotes
+    doubled inside.  A location this process exported to earlier is replaced;
+    any other existing location is left alone and the export fails, so no
+    data the job did not write is ever deleted.
     """
+    mode = "overwrite" if storage.made_here(result.sparkSession, location) else "errorifexists"
     (
-        result.write.mode("overwrite")
+        result.write.mode(mode)
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("nullValue", "")
@@ -22,6 +26,7 @@ def export_result(result: DataFrame, location: str) -> str:
         .option("escape", '"')
         .csv(location)
     )
+    storage.claim(result.sparkSession, location)
     return location
 
 

@@ -31,6 +31,18 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/shelfspark/{name}-{uuid.uuid4().hex}"
 
 
+# Locations this process created; only these may be replaced later in the same run.
+_MADE_HERE: set[str] = set()
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    _MADE_HERE.add(qualified(spark, path))
+
+
+def made_here(spark: SparkSession, path: str) -> bool:
+    return qualified(spark, path) in _MADE_HERE
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through Hadoop's file system API (any scheme)."""
     jvm = spark.sparkContext._jvm

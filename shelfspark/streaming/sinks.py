@@ -1,8 +1,10 @@
 """Idempotent micro-batch sinks built on ``foreachBatch``.
 
-Each micro-batch is written under its own ``batch_id=<n>`` partition with
-dynamic partition overwrite, so a batch replayed after a restart replaces its
-own earlier attempt instead of adding to it.  Readers then fold the log.
+Each micro-batch is appended under its own ``batch_id=<n>`` partition.  A
+batch replayed after a restart produces the same rows again under the same
+batch id, and readers fold the log by key and batch id, so the repeat is
+harmless and nothing is ever deleted.  A write that died half-way leaves only
+uncommitted temporary files, which readers do not see.
 """
 
 from __future__ import annotations
@@ -16,8 +18,7 @@ from shelfspark.storage import path_exists
 def write_batch_log(batch: DataFrame, batch_id: int, location: str) -> None:
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("batch_id")
         .parquet(location)
     )
@@ -39,7 +40,8 @@ def latest_per_key(spark: SparkSession, location: str, keys: list[str], columns:
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(location)
     if not keys:
-        return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar()).select(columns)
+        latest = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar())
+        return latest.select(columns).limit(1)
     best = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     cond = [log[k].eqNullSafe(best[k]) for k in keys] + [log["batch_id"] == best["batch_id"]]
-    return log.join(best, cond, "left_semi").select(columns)
+    return log.join(best, cond, "left_semi").dropDuplicates(keys).select(columns)
