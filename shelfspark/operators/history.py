@@ -75,34 +75,82 @@ def kept_timed_rows(raw: DataFrame) -> DataFrame:
     return priced.where(kept_price(F.col("price_gbp")) & F.col("detail_url").isNotNull() & F.col("ts").isNotNull())
 
 
+def value_changes(rows: DataFrame, value: str, order: list[str], bucket: str = "day") -> DataFrame:
+    """Rows whose ``value`` differs from the same book's previous row, in ``order`` (after ts).
+
+    Input: detail_url, ts and the ordering columns.  Rows are compared with
+    their predecessor inside (book, time bucket) groups, so no task holds more
+    than one bucket of a book.  The first row of a bucket is compared with the
+    last value of the book's previous non-empty bucket; that second window sees
+    one row per bucket.  Both branches read the same bucketed shuffle.
+    Output: detail_url, ts, old, new.
+    """
+    keyed = rows.withColumn("bucket", F.date_trunc(bucket, F.col("ts")))
+    w = Window.partitionBy("detail_url", "bucket").orderBy("ts", *order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = keyed.select(
+        "detail_url",
+        "ts",
+        "bucket",
+        F.col(value).alias("new"),
+        F.lag(value).over(w).alias("old"),
+        F.last(value).over(whole).alias("bucket_last"),
+        F.row_number().over(w).alias("pos"),
+    )
+    inside = ordered.where((F.col("pos") > 1) & ~F.col("old").eqNullSafe(F.col("new")))
+    carried = ordered.where(F.col("pos") == 1).withColumn(
+        "carry", F.lag("bucket_last").over(Window.partitionBy("detail_url").orderBy("bucket"))
+    )
+    across = carried.where(F.col("carry").isNotNull() & ~F.col("carry").eqNullSafe(F.col("new")))
+    return inside.select("detail_url", "ts", "old", "new").unionByName(
+        across.select("detail_url", "ts", F.col("carry").alias("old"), "new")
+    )
+
+
 def price_changes(raw: DataFrame, bucket: str = "day") -> DataFrame:
     """Every scrape whose price differs from the book's previous scrape.
 
-    Order within a book: scrape time, upload date, price.  Rows are compared
-    with their predecessor inside (book, time bucket) groups, so no task holds
-    more than one bucket of a book.  The first row of a bucket is compared with
-    the last price of the book's previous non-empty bucket; that second window
-    sees one row per bucket.  Both branches read the same bucketed shuffle.
+    Order within a book: scrape time, upload date, price.
     """
-    rows = kept_timed_rows(raw).select(
-        "detail_url", "ts", "ymd", "price_gbp", F.date_trunc(bucket, F.col("ts")).alias("bucket")
+    rows = kept_timed_rows(raw).select("detail_url", "ts", "ymd", "price_gbp")
+    changes = value_changes(rows, "price_gbp", ["ymd", "price_gbp"], bucket)
+    return changes.select(
+        "detail_url", F.col("ts").alias("changed_at"), F.col("old").alias("old_price"), F.col("new").alias("new_price")
     )
-    w = Window.partitionBy("detail_url", "bucket").orderBy("ts", "ymd", "price_gbp")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = rows.select(
-        "*",
-        F.lag("price_gbp").over(w).alias("old_price"),
-        F.last("price_gbp").over(whole).alias("bucket_last"),
+
+
+def stock_changes(raw: DataFrame, bucket: str = "day") -> DataFrame:
+    """Every scrape where a book goes in or out of stock compared with its previous scrape.
+
+    Rows are those curation keeps, with a scrape time; order within a book:
+    scrape time, upload date, price, then the flag itself (out of stock first).
+    """
+    rows = kept_timed_rows(raw).select(
+        "detail_url", "ts", "ymd", "price_gbp", stock_flag(F.col("availability")).alias("in_stock")
     )
-    inside = ordered.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price_gbp")))
-    firsts = ordered.where(F.col("old_price").isNull())
-    carried = firsts.withColumn(
-        "carry", F.lag("bucket_last").over(Window.partitionBy("detail_url").orderBy("bucket"))
+    changes = value_changes(rows, "in_stock", ["ymd", "price_gbp", "in_stock"], bucket)
+    return changes.select("detail_url", F.col("ts").alias("changed_at"), F.col("new").alias("in_stock"))
+
+
+def monthly_band_prices(raw: DataFrame) -> DataFrame:
+    """Price trend: per UTC scrape month and rating band of the rows curation keeps,
+    the row count, mean price (half up to pence) and share of rows in stock."""
+    from shelfspark.functions import rating_band
+
+    rows = kept_timed_rows(raw).select(
+        F.to_date(F.date_trunc("month", F.col("ts"))).alias("scrape_month"),
+        rating_band(F.col("rating")).alias("rating_band"),
+        "price_gbp",
+        stock_flag(F.col("availability")).alias("in_stock"),
     )
-    across = carried.where(F.col("carry").isNotNull() & (F.col("carry") != F.col("price_gbp")))
-    cols = [F.col("detail_url"), F.col("ts").alias("changed_at")]
-    return inside.select(*cols, "old_price", F.col("price_gbp").alias("new_price")).unionByName(
-        across.select(*cols, F.col("carry").alias("old_price"), F.col("price_gbp").alias("new_price"))
+    return (
+        rows.groupBy("scrape_month", "rating_band")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.round(F.avg("price_gbp"), 2).alias("avg_price"),
+            (F.count_if(F.col("in_stock")) / F.count(F.lit(1))).alias("in_stock_share"),
+        )
+        .orderBy("scrape_month", "rating_band")
     )
 
 
@@ -257,6 +305,14 @@ def query_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(tables.raw_listings(spark, root))
 
 
+def query_monthly_band_prices(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_band_prices(tables.raw_listings(spark, root))
+
+
+def query_stock_changes(spark: SparkSession, root: str) -> DataFrame:
+    return stock_changes(tables.raw_listings(spark, root))
+
+
 def query_book_snapshot_upsert(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Merge every upload partition of the raw table into a snapshot and return it."""
     snapshot = BookSnapshot(spark, location or storage.new_location(spark, "book_snapshot"))
@@ -287,6 +343,20 @@ PRICE_CHANGES_SQL = (
     f"FROM {_KEPT_TIMED}) WHERE old_price IS NOT NULL AND old_price <> price_gbp"
 )
 
+STOCK_CHANGES_SQL = (
+    "SELECT detail_url, ts AS changed_at, in_stock FROM ("
+    "SELECT *, lag(in_stock) OVER (PARTITION BY detail_url ORDER BY ts, ymd, price_gbp, in_stock) AS was "
+    f"FROM (SELECT *, {_q.in_stock('availability')} AS in_stock FROM {_KEPT_TIMED})) "
+    "WHERE was IS NOT NULL AND was <> in_stock"
+)
+
+MONTHLY_BAND_PRICES_SQL = (
+    f"SELECT CAST(date_trunc('month', ts) AS DATE) AS scrape_month, {_q.band('rating')} AS rating_band, "
+    f"CAST(count(*) AS BIGINT) AS n_rows, {_q.round_half_up('avg(price_gbp)', 2)} AS avg_price, "
+    "count(*) FILTER (WHERE " + _q.in_stock("availability") + ") / count(*) AS in_stock_share "
+    f"FROM {_KEPT_TIMED} GROUP BY 1, 2 ORDER BY 1, 2"
+)
+
 BOOK_SNAPSHOT_UPSERT_SQL = (
     "SELECT detail_url, title, price_gbp, rating, in_stock, last_scraped, first_scraped, n_seen FROM ("
     f"SELECT detail_url, title, price_gbp, rating, {_q.in_stock('availability')} AS in_stock, ts AS last_scraped, "

@@ -171,3 +171,20 @@ def test_scrape_time_shapes(spark):
     assert got[1] == datetime(2024, 3, 5, 12, 0, 0)
     assert got[2] == datetime(2024, 3, 5, 12, 0, 0, 500000)
     assert got[3:] == [None, None, None]
+
+
+def test_stock_changes_match_brute_force(raw, raw_rows):
+    kept = []
+    for r in raw_rows:
+        p, ts = parse_price(r[1]), parse_time(r[6])
+        if p is not None and p > 0 and r[4] is not None and ts is not None:
+            kept.append((r[4], ts, int(r[7] + r[8] + r[9]), p, (r[3] or "").strip(" ") == "In stock"))
+    want = []
+    for url in {k[0] for k in kept}:
+        seq = sorted(k for k in kept if k[0] == url)
+        want += [(url, b[1], b[4]) for a, b in zip(seq, seq[1:]) if a[4] != b[4]]
+    got = sorted(
+        (r.detail_url, r.changed_at.replace(tzinfo=timezone.utc), r.in_stock) for r in history.stock_changes(raw).collect()
+    )
+    assert got == sorted(want)
+    assert sorted(map(tuple, history.stock_changes(raw, "hour").collect())) == sorted(map(tuple, history.stock_changes(raw).collect()))
