@@ -235,9 +235,21 @@ class CardParser(HTMLParser):
         return [c.values for c in self.cards]
 
 
+def may_hold(html: str, card: Selector) -> bool:
+    """Cheap test that a page can contain a card at all: its tag and classes occur in the text.
+
+    Pages that fail it (error pages, other templates) skip the parser entirely.
+    """
+    _, subject = card.steps[-1]
+    lowered = html if subject.tag is None else html.lower()
+    if subject.tag is not None and f"<{subject.tag}" not in lowered:
+        return False
+    return all(c in html for c in subject.classes)
+
+
 def extract_cards(html: str | None, card: Selector, fields: list[Field]) -> list[list[str | None]]:
     """Field values of every card of one page; an unparseable or empty page gives no cards."""
-    if not html:
+    if not html or not may_hold(html, card):
         return []
     parser = CardParser(card, fields)
     parser.feed(html)

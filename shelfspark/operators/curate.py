@@ -18,7 +18,7 @@ from shelfspark import sql_text as _q
 from shelfspark import storage, tables
 from shelfspark.functions import parse_price, price_category, rating_band, stock_flag
 from shelfspark.functions.times import as_utc
-from shelfspark.schemas import CURATED_COLUMNS, MAPPED_SCHEMA, RAW_SCHEMA
+from shelfspark.schemas import CURATED_COLUMNS, MAPPED_SCHEMA
 from shelfspark.sources.curated import scan_curated, write_curated
 
 log = logging.getLogger(__name__)
@@ -200,10 +200,6 @@ def query_curate_in_memory(spark: SparkSession, root: str, run_time: datetime |
     return curate_frame(tables.raw_listings(spark, root), run_time)
 
 
-def raw_input_schema():
-    return RAW_SCHEMA
-
-
 # Reference SQL (DuckDB dialect, tables as views named like the stored tables)
 # stating what the queries above return.
 

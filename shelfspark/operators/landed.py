@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark import sql_text as _q
 from shelfspark import storage, tables
 from shelfspark.schemas import RECORD_FIELDS
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from shelfspark import sql_text as _q
 from shelfspark import tables
 from shelfspark.functions.html import PRODUCT_CARD, PRODUCT_FIELDS, Field, extract_cards, parse_selector
 from shelfspark.functions.text import strip_unicode

@@ -6,7 +6,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark import storage, tables
 from shelfspark.operators.curate import curate_frame
