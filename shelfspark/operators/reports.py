@@ -213,6 +213,30 @@ def approx_price_quantiles(cur: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def price_outliers(cur: DataFrame, factor: float = 10.0, min_prices: int = 3, accuracy: int = 10000) -> DataFrame:
+    """Curated rows priced at least ``factor`` times, or at most 1/``factor`` of, their book's median price.
+
+    Such rows are usually misread prices (a hundredfold value, a 0.01
+    placeholder).  Per-book medians come from mergeable quantile sketches, so a
+    book with a huge share of rows is summarised map-side; joining the rows back
+    to one median per book is a shuffle join whose skewed partitions adaptive
+    execution splits.  Books with fewer than ``min_prices`` finite prices are
+    not judged.
+    """
+    p = F.col("price_gbp")
+    medians = (
+        cur.where(F.col("detail_url").isNotNull() & is_finite(p))
+        .groupBy("detail_url")
+        .agg(F.percentile_approx(p, 0.5, accuracy).alias("median_price"), F.count(F.lit(1)).alias("n_prices"))
+        .where((F.col("n_prices") >= min_prices) & (F.col("median_price") > 0))
+    )
+    rows = cur.where(is_finite(p)).join(medians, "detail_url")
+    ratio = p / F.col("median_price")
+    return rows.where((ratio >= factor) | (ratio <= 1.0 / factor)).select(
+        "detail_url", "title", "price_gbp", "median_price", F.round(ratio, 3).alias("ratio"), "processed_at"
+    )
+
+
 # Table-level queries.
 
 
@@ -280,6 +304,10 @@ def query_approx_distinct_books(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_books(tables.curated_books(spark, root))
 
 
+def query_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return price_outliers(tables.curated_books(spark, root))
+
+
 def query_approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_price_quantiles(tables.curated_books(spark, root))
 

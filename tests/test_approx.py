@@ -37,3 +37,26 @@ def test_quantiles_within_one_percent_of_rank(cur):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, p in enumerate(prices) if p == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_price_outliers_against_exact_medians(cur):
+    import statistics
+
+    groups = {}
+    rows = cur.where(F.col("detail_url").isNotNull() & ~F.isnan("price_gbp") & (F.abs("price_gbp") != float("inf")))
+    for r in rows.select("detail_url", "price_gbp").collect():
+        groups.setdefault(r.detail_url, []).append(r.price_gbp)
+    got = reports.price_outliers(cur).collect()
+    for r in got:
+        prices = sorted(groups[r.detail_url])
+        assert len(prices) >= 3
+        assert r.median_price in prices
+        assert r.price_gbp >= 10 * r.median_price or r.price_gbp <= r.median_price / 10
+    flagged_books = {r.detail_url for r in got}
+    for url, prices in groups.items():
+        if len(prices) < 3:
+            continue
+        med = statistics.median_low(sorted(prices))
+        clear = [p for p in prices if med > 0 and (p >= 20 * med or p <= med / 20)]
+        if clear:
+            assert url in flagged_books
