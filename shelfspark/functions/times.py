@@ -44,6 +44,11 @@ def scrape_date(scraped_at: Column) -> Column:
     return F.when(head.rlike(DATE_PREFIX_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def as_utc(t: datetime) -> datetime:
     if t.tzinfo is None:
         return t.replace(tzinfo=timezone.utc)

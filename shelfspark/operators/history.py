@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfspark import sql_text as _q
 from shelfspark import storage, tables
 from shelfspark.functions import parse_price, scrape_time, stock_flag
+from shelfspark.functions.times import utc_date
 from shelfspark.operators.curate import kept_price
 
 log = logging.getLogger(__name__)
@@ -138,7 +139,7 @@ def monthly_band_prices(raw: DataFrame) -> DataFrame:
     from shelfspark.functions import rating_band
 
     rows = kept_timed_rows(raw).select(
-        F.to_date(F.date_trunc("month", F.col("ts"))).alias("scrape_month"),
+        F.trunc(utc_date(F.col("ts")), "month").alias("scrape_month"),
         rating_band(F.col("rating")).alias("rating_band"),
         "price_gbp",
         stock_flag(F.col("availability")).alias("in_stock"),

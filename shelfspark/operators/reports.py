@@ -213,7 +213,7 @@ def approx_price_quantiles(cur: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def price_outliers(cur: DataFrame, factor: float = 10.0, min_prices: int = 3, accuracy: int = 10000) -> DataFrame:
+def price_outliers(cur: DataFrame, factor: float = 10.0, min_prices: int = 3, accuracy: int = 1000) -> DataFrame:
     """Curated rows priced at least ``factor`` times, or at most 1/``factor`` of, their book's median price.
 
     Such rows are usually misread prices (a hundredfold value, a 0.01

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions import band_order, parse_price, scrape_time
+from shelfspark.functions.times import utc_date
 from shelfspark.operators.curate import apply_mapping, derive, valid_prices, with_price
 from shelfspark.streaming.sinks import batch_log_writer, latest_per_key
 
@@ -19,14 +20,26 @@ from shelfspark.streaming.sinks import batch_log_writer, latest_per_key
 LATE_ALLOWANCE = "30 days"
 
 
+# State partitions of the running aggregates.  Their keys are bands, days or
+# nothing at all, so a few partitions hold the state at any input size; the
+# number is fixed in the checkpoint when a query first starts.
+STATE_PARTITIONS = 8
+
+
 def _start(agg: DataFrame, mode: str, location: str, checkpoint: str) -> StreamingQuery:
-    return (
-        agg.writeStream.outputMode(mode)
-        .foreachBatch(batch_log_writer(location))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = agg.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
+    try:
+        return (
+            agg.writeStream.outputMode(mode)
+            .foreachBatch(batch_log_writer(location))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -83,7 +96,7 @@ def daily_scrapes_aggregate(raw_stream: DataFrame) -> DataFrame:
         timed.withWatermark("ts", LATE_ALLOWANCE)
         .groupBy(F.window("ts", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("kept")).alias("n_kept"))
-        .select(F.to_date(F.col("w.start")).alias("scrape_date"), "n_rows", "n_kept")
+        .select(utc_date(F.col("w.start")).alias("scrape_date"), "n_rows", "n_kept")
     )
 
 
