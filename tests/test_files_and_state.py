@@ -180,3 +180,23 @@ def test_backlog_in_bounded_runs(spark, scratch):
     assert len(units) >= 3
     assert sum(u["rows_read"] for u in units) == 21
     assert spark.read.parquet(cur).count() == 14
+
+
+def test_stopped_stream_restarts_without_loss_or_repeats(spark, scratch):
+    import time
+
+    from shelfspark.streaming.curate import raw_file_stream, start_curate_stream
+
+    root, cur, ck = f"{scratch}/raw", f"{scratch}/curated", f"{scratch}/ck"
+    for i in range(6):
+        land_file(root, f"year=2024/month=01/day={i + 1:02d}/f{i}.json", RECORDS)
+    q = start_curate_stream(raw_file_stream(spark, root, max_files=1), cur, ck, available_now=False, interval="0 seconds")
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p.numInputRows for p in q.recentProgress):
+        time.sleep(0.2)
+    q.stop()
+    curate_incremental(spark, root, cur, ck)
+    assert spark.read.parquet(cur).count() == 12
+    land_file(root, "year=2024/month=02/day=01/late.json", RECORDS)
+    curate_incremental(spark, root, cur, ck)
+    assert spark.read.parquet(cur).count() == 14
