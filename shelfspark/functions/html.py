@@ -130,14 +130,16 @@ class Field:
 
 
 class _Card:
-    __slots__ = ("depth", "values", "found", "collecting")
+    __slots__ = ("depth", "values", "pending")
 
-    def __init__(self, depth: int, n_fields: int):
+    def __init__(self, depth: int, fields: list[Field]):
         self.depth = depth
-        self.values: list[str | None] = [None] * n_fields
-        self.found = [False] * n_fields
-        # field index -> (stack depth of the element, text parts)
-        self.collecting: dict[int, tuple[int, list[str]]] = {}
+        self.values: list[str | None] = [None] * len(fields)
+        # Fields not found yet, grouped by the tag their selector's subject needs
+        # (None: any tag), so a start tag only tries the fields it can match.
+        self.pending: dict[str | None, list[int]] = {}
+        for i, f in enumerate(fields):
+            self.pending.setdefault(f.selector.steps[-1][1].tag, []).append(i)
 
 
 class CardParser(HTMLParser):
@@ -146,22 +148,25 @@ class CardParser(HTMLParser):
     def __init__(self, card: Selector, fields: list[Field]):
         super().__init__(convert_charrefs=True)
         self.card = card
+        self.card_tag = card.steps[-1][1].tag
         self.fields = fields
         self.stack: list[tuple[str, set[str]]] = []
         self.open_cards: list[_Card] = []
         self.cards: list[_Card] = []
+        # stack depth -> [(card, field index, text parts)] of text fields being read
+        self.collecting: dict[int, list[tuple[_Card, int, list[str]]]] = {}
 
     # Element stack.
 
     def _pop(self) -> None:
         depth = len(self.stack)
-        for card in self.open_cards:
-            for i, (d, parts) in list(card.collecting.items()):
-                if d == depth:
-                    card.values[i] = "".join(parts)
-                    del card.collecting[i]
+        done = self.collecting.pop(depth, None)
+        if done:
+            for card, i, parts in done:
+                card.values[i] = "".join(parts)
         self.stack.pop()
-        self.open_cards = [c for c in self.open_cards if c.depth < depth]
+        while self.open_cards and self.open_cards[-1].depth >= depth:
+            self.open_cards.pop()
 
     def _close_until(self, index: int) -> None:
         while len(self.stack) > index:
@@ -193,22 +198,27 @@ class CardParser(HTMLParser):
         for k, v in attrs:
             if k not in first:
                 first[k] = "" if v is None else v
-        self.stack.append((tag, set(class_tokens(first.get("class")))))
+        cls = first.get("class")
+        self.stack.append((tag, set(class_tokens(cls)) if cls else set()))
         depth = len(self.stack)
         for card in self.open_cards:
-            for i, f in enumerate(self.fields):
-                if card.found[i] or not f.selector.matches(self.stack):
+            for key in (tag, None):
+                waiting = card.pending.get(key)
+                if not waiting:
                     continue
-                card.found[i] = True
-                if f.read == "text":
-                    if tag in VOID_ELEMENTS:
+                for i in list(waiting):
+                    f = self.fields[i]
+                    if not f.selector.matches(self.stack):
+                        continue
+                    waiting.remove(i)
+                    if f.read != "text":
+                        card.values[i] = first.get(f.read[1:])
+                    elif tag in VOID_ELEMENTS:
                         card.values[i] = ""
                     else:
-                        card.collecting[i] = (depth, [])
-                else:
-                    card.values[i] = first.get(f.read[1:])
-        if self.card.matches(self.stack):
-            c = _Card(depth, len(self.fields))
+                        self.collecting.setdefault(depth, []).append((card, i, []))
+        if (self.card_tag is None or self.card_tag == tag) and self.card.matches(self.stack):
+            c = _Card(depth, self.fields)
             self.cards.append(c)
             self.open_cards.append(c)
         if tag in VOID_ELEMENTS:
@@ -225,9 +235,10 @@ class CardParser(HTMLParser):
                 return
 
     def handle_data(self, data):
-        for card in self.open_cards:
-            for _, parts in card.collecting.values():
-                parts.append(data)
+        if self.collecting:
+            for entries in self.collecting.values():
+                for _, _, parts in entries:
+                    parts.append(data)
 
     def finish(self) -> list[list[str | None]]:
         self.close()
