@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Characters deleted from price text before it is read as a number: the pound
 # sign, the comma and the six ASCII white-space characters (space, tab, line
 # feed, vertical tab, form feed, carriage return).  A no-break space stays.
-PRICE_NOISE_PATTERN = "[£,\\t\\n\\x0B\\f\\r ]"
+PRICE_NOISE = "£,\t\n\x0b\f\r "
 
 # A plain decimal number with optional sign and exponent.
 NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -28,7 +28,8 @@ def finite_or_null(c: Column) -> Column:
 
 
 def price_text_cleaned(price_raw: Column) -> Column:
-    return F.regexp_replace(price_raw, PRICE_NOISE_PATTERN, "")
+    """Delete the noise characters; ``translate`` does it without a regular expression."""
+    return F.translate(price_raw, PRICE_NOISE, "")
 
 
 def parse_price(price_raw: Column) -> Column:
