@@ -278,6 +278,11 @@ def query_curate(spark: SparkSession, root: str, run_time: datetime | None = Non
     return out
 
 
+def partition_rows(raw: DataFrame, year: str, month: str, day: str) -> DataFrame:
+    """The raw rows of one upload date; on a date-partitioned raw zone only that directory is read."""
+    return raw.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+
+
 def query_curate_partition(
     spark: SparkSession,
     root: str,
@@ -297,7 +302,7 @@ def query_curate_partition(
     if year is None:
         latest = raw.agg(F.max(F.struct("year", "month", "day")).alias("d")).first().d
         year, month, day = latest.year, latest.month, latest.day
-    chosen = raw.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+    chosen = partition_rows(raw, year, month, day)
     target = location or storage.new_location(spark, "curated/partition")
     obs = Observation("curate_partition")
     write_curated(curate_frame(chosen, run_time, obs), target)

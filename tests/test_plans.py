@@ -89,3 +89,17 @@ def test_html_is_not_shuffled_when_the_scan_is_wide(spark, root, scratch):
     assert fetches.rdd.getNumPartitions() >= cores
     for df in [pages.extract_listings(fetches), pages.page_counts(fetches)]:
         assert html_exchanges(df) == []
+
+
+def test_one_upload_date_reads_one_directory(spark, root, scratch):
+    from datetime import datetime, timezone
+
+    from shelfspark.sources.raw import scan_raw, write_raw
+
+    raw = tables.raw_listings(spark, root).limit(50)
+    write_raw(raw, f"{scratch}/raw", datetime(2024, 1, 1, tzinfo=timezone.utc))
+    write_raw(raw, f"{scratch}/raw", datetime(2024, 1, 2, tzinfo=timezone.utc))
+    chosen = curate.curate_frame(curate.partition_rows(scan_raw(spark, f"{scratch}/raw"), "2024", "01", "02"))
+    text = plan(chosen)
+    assert "PartitionFilters: [" in text and "(day#" in text
+    assert chosen.count() == curate.curate_frame(raw).count()
