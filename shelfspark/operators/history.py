@@ -76,20 +76,32 @@ def kept_timed_rows(raw: DataFrame) -> DataFrame:
     return priced.where(kept_price(F.col("price_gbp")) & F.col("detail_url").isNotNull() & F.col("ts").isNotNull())
 
 
-def value_changes(rows: DataFrame, value: str, order: list[str], bucket: str = "day") -> DataFrame:
-    """Rows whose ``value`` differs from the same book's previous row, in ``order`` (after ts).
-
-    Input: detail_url, ts and the ordering columns.  Rows are compared with
-    their predecessor inside (book, time bucket) groups, so no task holds more
-    than one bucket of a book.  The first row of a bucket is compared with the
-    last value of the book's previous non-empty bucket; that second window sees
-    one row per bucket.  Both branches read the same bucketed shuffle.
-    Output: detail_url, ts, old, new.
+def value_changes(rows: DataFrame, value: str, order: list[str], parts: int | None = None) -> DataFrame:
+    """Rows whose ``value`` differs from the same book's previous row.
+
+    Input: detail_url, ts and the ``order`` columns (which include ``value``);
+    rows are ordered by (ts, *order) within a book.  Output: detail_url, ts,
+    old, new.
+
+    Exact repeats cannot change the value, so they are collapsed first (a
+    map-side combined aggregation).  The rows are then range-partitioned on
+    (book, ts, *order): the range partitioner splits a heavily scraped book
+    over several partitions, and each (book, partition) piece is a bucket
+    compared row by row.  The first row of a bucket is compared with the last
+    value of the book's previous bucket; that second window sees at most one
+    row per partition for any book.
     """
-    keyed = rows.withColumn("bucket", F.date_trunc(bucket, F.col("ts")))
+    keys = ["detail_url", "ts", *order]
+    n = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        rows.select(keys)
+        .distinct()
+        .repartitionByRange(n, *keys)
+        .withColumn("bucket", F.spark_partition_id())
+    )
     w = Window.partitionBy("detail_url", "bucket").orderBy("ts", *order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = keyed.select(
+    ordered = ranged.select(
         "detail_url",
         "ts",
         "bucket",
@@ -108,19 +120,19 @@ def value_changes(rows: DataFrame, value: str, order: list[str], bucket: str = "
     )
 
 
-def price_changes(raw: DataFrame, bucket: str = "day") -> DataFrame:
+def price_changes(raw: DataFrame, parts: int | None = None) -> DataFrame:
     """Every scrape whose price differs from the book's previous scrape.
 
     Order within a book: scrape time, upload date, price.
     """
     rows = kept_timed_rows(raw).select("detail_url", "ts", "ymd", "price_gbp")
-    changes = value_changes(rows, "price_gbp", ["ymd", "price_gbp"], bucket)
+    changes = value_changes(rows, "price_gbp", ["ymd", "price_gbp"], parts)
     return changes.select(
         "detail_url", F.col("ts").alias("changed_at"), F.col("old").alias("old_price"), F.col("new").alias("new_price")
     )
 
 
-def stock_changes(raw: DataFrame, bucket: str = "day") -> DataFrame:
+def stock_changes(raw: DataFrame, parts: int | None = None) -> DataFrame:
     """Every scrape where a book goes in or out of stock compared with its previous scrape.
 
     Rows are those curation keeps, with a scrape time; order within a book:
@@ -129,7 +141,7 @@ def stock_changes(raw: DataFrame, bucket: str = "day") -> DataFrame:
     rows = kept_timed_rows(raw).select(
         "detail_url", "ts", "ymd", "price_gbp", stock_flag(F.col("availability")).alias("in_stock")
     )
-    changes = value_changes(rows, "in_stock", ["ymd", "price_gbp", "in_stock"], bucket)
+    changes = value_changes(rows, "in_stock", ["ymd", "price_gbp", "in_stock"], parts)
     return changes.select("detail_url", F.col("ts").alias("changed_at"), F.col("new").alias("in_stock"))
 
 

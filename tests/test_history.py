@@ -93,10 +93,10 @@ def test_price_changes_match_brute_force(raw, raw_rows):
     assert any(g[0] == HOT for g in got)
 
 
-def test_price_changes_hour_buckets_same_result(raw):
-    a = sorted(map(tuple, history.price_changes(raw, "day").collect()))
-    b = sorted(map(tuple, history.price_changes(raw, "hour").collect()))
-    assert a == b
+@pytest.mark.parametrize("parts", [1, 3, 17])
+def test_price_changes_independent_of_partition_count(raw, parts):
+    a = sorted(map(tuple, history.price_changes(raw).collect()))
+    assert sorted(map(tuple, history.price_changes(raw, parts).collect())) == a
 
 
 def test_latest_listing_matches_brute_force(raw, raw_rows):
@@ -187,4 +187,22 @@ def test_stock_changes_match_brute_force(raw, raw_rows):
         (r.detail_url, r.changed_at.replace(tzinfo=timezone.utc), r.in_stock) for r in history.stock_changes(raw).collect()
     )
     assert got == sorted(want)
-    assert sorted(map(tuple, history.stock_changes(raw, "hour").collect())) == sorted(map(tuple, history.stock_changes(raw).collect()))
+    assert sorted(map(tuple, history.stock_changes(raw, 5).collect())) == sorted(map(tuple, history.stock_changes(raw).collect()))
+
+
+def test_hot_book_within_one_hour_spans_partitions(spark):
+    """Made-up scrapes of one book in one hour, many repeated: the change list still matches brute force."""
+    rnd = random.Random(3)
+    base = datetime(2024, 5, 1, 10, tzinfo=timezone.utc)
+    rows = []
+    for i in range(900):
+        t = base + timedelta(seconds=rnd.randint(0, 3599), microseconds=rnd.choice([0, 5]))
+        price = rnd.choice(["£10.00", "£11.00", "£10.00"])
+        rows.append(("T", price, 4, "In stock", HOT, 1, t.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "2024", "05", "01"))
+    rows += rows[:300]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    got = sorted(
+        (r.detail_url, r.changed_at.replace(tzinfo=timezone.utc), r.old_price, r.new_price)
+        for r in history.price_changes(raw, 6).collect()
+    )
+    assert got == brute_changes(rows)
