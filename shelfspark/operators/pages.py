@@ -1,9 +1,12 @@
 """Catalogue pages to listing records.
 
-Page HTML is the bulk of the fetch log, so no job here shuffles it.  Pages
-are filtered at the scan (status, page limit), cards are extracted where the
-pages were read, and only the compact card rows meet the (equally compact)
-choice of the winning fetch per page in a join on ``fetch_id``.
+Page HTML is the bulk of the fetch log, so extraction never shuffles it by
+key.  Pages are filtered at the scan (status, page limit), cards are
+extracted where the pages were read, and only the compact card rows meet the
+(equally compact) choice of the winning fetch per page in a join on
+``fetch_id``.  Only ``scan_pages``, whose result is the HTML itself, moves it
+through a shuffle, and ``spread`` deals pages round-robin when a scan has too
+few tasks to keep every core parsing.
 """
 
 from __future__ import annotations
