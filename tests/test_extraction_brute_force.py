@@ -107,3 +107,39 @@ def test_extract_listings_matches_tree_walk(spark, data_dir, scale):
     got = [tuple(r) for r in pages.extract_listings(fetches).collect()]
     assert sorted(got) == sorted(want)
     assert len(got) > 0
+
+
+@pytest.mark.parametrize("scale,limit", [("sf0.01", 5), ("odd", 5), ("sf0.01", 50), ("odd", 3)])
+def test_page_walk_matches_brute_force(spark, data_dir, scale, limit):
+    root = os.path.join(data_dir, scale)
+    if not os.path.exists(os.path.join(root, "catalogue_pages.parquet")):
+        pytest.skip(f"no table at {root}")
+    fetches = tables.catalogue_pages(spark, root)
+    docs = {(r.crawl_id, r.page): (r.status, r.html) for r in pages.scan_pages(fetches).collect()}
+    crawls = sorted({c for c, _ in docs})
+    outcomes, kept, counts = {}, set(), {}
+    for c in crawls:
+        stop, status, outcome = limit + 1, None, "limit"
+        for p in range(1, limit + 1):
+            if (c, p) not in docs:
+                stop, outcome = p, "missing"
+                break
+            s = docs[(c, p)][0]
+            if s >= 400:
+                stop, status, outcome = p, s, "not_found" if s == 404 else "failed"
+                break
+        pages_kept = 0 if outcome == "failed" else stop - 1
+        n = 0
+        for p in range(1, pages_kept + 1):
+            kept.add((c, p))
+            s, h = docs[(c, p)]
+            k = len(cards_of(h)) if s == 200 and h else 0
+            counts[(c, p)] = k
+            n += k
+        if pages_kept:
+            counts[(c, None)] = n
+        outcomes[c] = (outcome, status, pages_kept, n)
+    got = {r.crawl_id: (r.outcome, r.error_status, r.pages_kept, r.n_cards) for r in pages.crawl_outcomes(fetches, limit).collect()}
+    assert got == outcomes
+    assert {(r.crawl_id, r.page) for r in pages.crawl_cutoff(fetches, limit).collect()} == kept
+    assert {(r.crawl_id, r.page): r.n_cards for r in pages.page_counts(fetches, limit).collect()} == counts
