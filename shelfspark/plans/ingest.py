@@ -82,8 +82,11 @@ def ingest_catalogue(
     records = crawl_records(pages, crawl_id, limit, t, base_url)
     target = write_raw(records.select(RECORD_FIELDS), raw_location, t)
     counts = page_counts(crawl_pages(pages, crawl_id, limit), limit)
-    for r in counts.where(F.col("page").isNull()).collect():
-        log.info("crawl %s: %s cards landed at %s", r.crawl_id, r.n_cards, target)
+    for r in counts.orderBy("crawl_id", F.col("page").asc_nulls_last()).collect():
+        if r.page is None:
+            log.info("crawl %s: %s cards in total landed at %s", r.crawl_id, r.n_cards, target)
+        else:
+            log.info("crawl %s page %s: %s cards", r.crawl_id, r.page, r.n_cards)
     return target
 
 
