@@ -279,14 +279,9 @@ def stamp_provenance(cards: DataFrame, extracted_at: datetime) -> DataFrame:
     return cards.withColumn("scraped_at", F.lit(utc_text(extracted_at)))
 
 
-def page_counts(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+def count_cards(kept: DataFrame, cards: DataFrame) -> DataFrame:
     """Cards per kept page (0 included) and, with page NULL, per crawl in total."""
-    kept = kept_pages(pages, limit)
-    per_page = (
-        cards_of(pages.where(F.col("page").between(1, limit)), kept)
-        .groupBy("crawl_id", "page")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_page = cards.groupBy("crawl_id", "page").agg(F.count(F.lit(1)).alias("n"))
     counted = kept.join(per_page, ["crawl_id", "page"], "left").select(
         "crawl_id", "page", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_cards")
     )
@@ -294,6 +289,12 @@ def page_counts(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     return counted.unionByName(totals.select("crawl_id", F.lit(None).cast("int").alias("page"), "n_cards"))
 
 
+def page_counts(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """Cards per kept page (0 included) and, with page NULL, per crawl in total."""
+    kept = kept_pages(pages, limit)
+    return count_cards(kept, cards_of(pages.where(F.col("page").between(1, limit)), kept))
+
+
 def crawl_outcomes(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     ends = walk(pages, limit)
     kept = kept_pages(pages, limit)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from shelfspark.operators.pages import (
     CrawlFailed,
     cards_of,
     failed_crawls,
+    count_cards,
     kept_pages,
-    page_counts,
 )
 from shelfspark.schemas import RECORD_FIELDS
 from shelfspark.sources.raw import scan_raw, write_raw
@@ -79,14 +80,18 @@ def ingest_catalogue(
     total are logged.
     """
     t = upload_time or now_utc()
-    records = crawl_records(pages, crawl_id, limit, t, base_url)
+    # Kept in executor memory (spilling to disk) so the cards are extracted
+    # once for both the write and the per-page report; lost blocks are
+    # recomputed from the pages.
+    records = crawl_records(pages, crawl_id, limit, t, base_url).persist(StorageLevel.MEMORY_AND_DISK)
     target = write_raw(records.select(RECORD_FIELDS), raw_location, t)
-    counts = page_counts(crawl_pages(pages, crawl_id, limit), limit)
+    counts = count_cards(kept_pages(crawl_pages(pages, crawl_id, limit), limit), records)
     for r in counts.orderBy("crawl_id", F.col("page").asc_nulls_last()).collect():
         if r.page is None:
             log.info("crawl %s: %s cards in total landed at %s", r.crawl_id, r.n_cards, target)
         else:
             log.info("crawl %s page %s: %s cards", r.crawl_id, r.page, r.n_cards)
+    records.unpersist()
     return target
 
 
