@@ -145,6 +145,31 @@ def stock_changes(raw: DataFrame, parts: int | None = None) -> DataFrame:
     return changes.select("detail_url", F.col("ts").alias("changed_at"), F.col("new").alias("in_stock"))
 
 
+def book_price_summary(raw: DataFrame) -> DataFrame:
+    """One row per book over the rows curation keeps: first and last scrape time, scrapes, lowest,
+    highest and last price (last in the price history's order), and the number of price changes."""
+    rows = kept_timed_rows(raw)
+    per_book = rows.groupBy("detail_url").agg(
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_scrapes"),
+        F.min("price_gbp").alias("min_price"),
+        F.max("price_gbp").alias("max_price"),
+        F.max(F.struct("ts", "ymd", "price_gbp")).alias("last"),
+    )
+    changes = price_changes(raw).groupBy("detail_url").agg(F.count(F.lit(1)).alias("n_price_changes"))
+    return per_book.join(changes, "detail_url", "left").select(
+        "detail_url",
+        "first_seen",
+        "last_seen",
+        "n_scrapes",
+        "min_price",
+        "max_price",
+        F.col("last.price_gbp").alias("last_price"),
+        F.coalesce(F.col("n_price_changes"), F.lit(0)).cast("bigint").alias("n_price_changes"),
+    )
+
+
 def monthly_band_prices(raw: DataFrame) -> DataFrame:
     """Price trend: per UTC scrape month and rating band of the rows curation keeps,
     the row count, mean price (half up to pence) and share of rows in stock."""
@@ -318,6 +343,10 @@ def query_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(tables.raw_listings(spark, root))
 
 
+def query_book_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    return book_price_summary(tables.raw_listings(spark, root))
+
+
 def query_monthly_band_prices(spark: SparkSession, root: str) -> DataFrame:
     return monthly_band_prices(tables.raw_listings(spark, root))
 
@@ -363,6 +392,15 @@ STOCK_CHANGES_SQL = (
     "WHERE was IS NOT NULL AND was <> in_stock"
 )
 
+BOOK_PRICE_SUMMARY_SQL = (
+    "SELECT k.detail_url, min(ts) AS first_seen, max(ts) AS last_seen, CAST(count(*) AS BIGINT) AS n_scrapes, "
+    "min(price_gbp) AS min_price, max(price_gbp) AS max_price, "
+    "arg_max(price_gbp, struct_pack(t := ts, y := ymd, p := price_gbp)) AS last_price, "
+    "CAST(coalesce(any_value(c.n), 0) AS BIGINT) AS n_price_changes "
+    f"FROM {_KEPT_TIMED} k LEFT JOIN (SELECT detail_url, count(*) AS n FROM ({PRICE_CHANGES_SQL}) GROUP BY detail_url) c "
+    "ON k.detail_url = c.detail_url GROUP BY k.detail_url"
+)
+
 MONTHLY_BAND_PRICES_SQL = (
     f"SELECT CAST(date_trunc('month', ts) AS DATE) AS scrape_month, {_q.band('rating')} AS rating_band, "
     f"CAST(count(*) AS BIGINT) AS n_rows, {_q.round_half_up('avg(price_gbp)', 2)} AS avg_price, "

@@ -312,6 +312,25 @@ def crawl_outcomes(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFra
     )
 
 
+def crawl_summary(pages: DataFrame) -> DataFrame:
+    """Per crawl, from the fetch log alone: fetches, distinct pages, pages fetched more than once,
+    first and last fetch time, and the error statuses seen (sorted, without repeats)."""
+    per_page = pages.groupBy("crawl_id", "page").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
+        F.collect_set(F.when(F.col("status") >= 400, F.col("status"))).alias("errors"),
+    )
+    return per_page.groupBy("crawl_id").agg(
+        F.sum("fetches").cast("bigint").alias("n_fetches"),
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count_if(F.col("fetches") > 1).alias("n_refetched_pages"),
+        F.min("first").alias("first_fetch"),
+        F.max("last").alias("last_fetch"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("error_statuses"),
+    )
+
+
 def mojibake_pages(pages: DataFrame) -> DataFrame:
     """Pages of status 200 with cards whose price text holds the mis-decoded pound sign 'Â£'."""
     listings = extract_listings(pages)
@@ -430,6 +449,10 @@ def query_page_counts(spark: SparkSession, root: str, limit: int = DEFAULT_PAGE_
     return page_counts(tables.catalogue_pages(spark, root), limit)
 
 
+def query_crawl_summary(spark: SparkSession, root: str) -> DataFrame:
+    return crawl_summary(tables.catalogue_pages(spark, root))
+
+
 def query_mojibake_pages(spark: SparkSession, root: str) -> DataFrame:
     return mojibake_pages(tables.catalogue_pages(spark, root))
 
@@ -453,6 +476,15 @@ SCAN_PAGES_SQL = (
     "FROM catalogue_pages) WHERE r = 1"
 )
 
+CRAWL_SUMMARY_SQL = (
+    "SELECT crawl_id, CAST(count(*) AS BIGINT) AS n_fetches, CAST(count(DISTINCT page) AS BIGINT) AS n_pages, "
+    "CAST((SELECT count(*) FROM (SELECT page FROM catalogue_pages c2 WHERE c2.crawl_id = c.crawl_id "
+    "GROUP BY page HAVING count(*) > 1)) AS BIGINT) AS n_refetched_pages, "
+    "min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch, "
+    "coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status >= 400))), []::INTEGER[]) AS error_statuses "
+    "FROM catalogue_pages c GROUP BY crawl_id"
+)
+
 CRAWL_CUTOFF_SQL = (
     "WITH p AS (SELECT crawl_id, page, status FROM ("
     "SELECT *, row_number() OVER (PARTITION BY crawl_id, page ORDER BY fetched_at DESC, fetch_id DESC) AS r "
