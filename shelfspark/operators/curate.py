@@ -108,7 +108,11 @@ def reconciliation(raw: DataFrame) -> DataFrame:
 
 
 def log_counts(observation: Observation, label: str) -> dict:
-    counts = dict(observation.get)
+    try:
+        counts = dict(observation.get or {})
+    except Exception:
+        # An input without any partition runs no task, so nothing was observed.
+        counts = {}
     read = counts.get("rows_read", 0) or 0
     kept = counts.get("rows_kept", 0) or 0
     counts["rows_dropped"] = read - kept
@@ -301,6 +305,8 @@ def query_curate_partition(
     raw = tables.raw_listings(spark, root)
     if year is None:
         latest = raw.agg(F.max(F.struct("year", "month", "day")).alias("d")).first().d
+        if latest is None:
+            return curate_frame(raw, run_time)
         year, month, day = latest.year, latest.month, latest.day
     chosen = partition_rows(raw, year, month, day)
     target = location or storage.new_location(spark, "curated/partition")

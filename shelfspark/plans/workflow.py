@@ -12,7 +12,7 @@ from shelfspark.operators.curate import curate_frame
 from shelfspark.operators.pages import DEFAULT_PAGE_LIMIT
 from shelfspark.operators.reports import band_summary
 from shelfspark.plans.ingest import crawl_records, ingest_catalogue
-from shelfspark.schemas import DATE_PARTITIONS, RAW_SCHEMA, RECORD_FIELDS
+from shelfspark.schemas import BAND_PARTITION, CURATED_SCHEMA, DATE_PARTITIONS, RAW_SCHEMA, RECORD_FIELDS
 from shelfspark.sources.catalog import register_table, scan_table
 from shelfspark.streaming.curate import curate_incremental
 
@@ -49,7 +49,7 @@ def run_catalogue_workflow(
         stage = "curate"
         curate_incremental(spark, raw_location, curated_location, checkpoint)
         stage = "register curated"
-        register_table(spark, database, "curated_books", curated_location, "parquet")
+        register_table(spark, database, "curated_books", curated_location, "parquet", CURATED_SCHEMA, [BAND_PARTITION])
     except Exception:
         log.error("catalogue workflow stopped at stage %r", stage)
         raise

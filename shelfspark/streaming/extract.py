@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.pages import DEFAULT_BASE_URL, LISTING_COLUMNS, card_fields, latest_fetch, raw_cards
+from shelfspark.storage import path_exists
 from shelfspark.streaming.sinks import write_batch_log
 
 
@@ -37,10 +38,23 @@ def start_extract_stream(
     )
 
 
+HEADERS_SCHEMA = "fetch_id bigint, crawl_id bigint, page int, status int, fetched_at timestamp, batch_id bigint"
+CARDS_SCHEMA = (
+    "fetch_id bigint, crawl_id bigint, page int, card_no int, title string, price_raw string, rating int, "
+    "availability string, detail_url string, batch_id bigint"
+)
+
+
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_extracted(spark: SparkSession, location: str) -> DataFrame:
-    headers = spark.read.parquet(f"{location}/fetches").drop("batch_id").dropDuplicates(["fetch_id"])
+    headers = _log(spark, f"{location}/fetches", HEADERS_SCHEMA).drop("batch_id").dropDuplicates(["fetch_id"])
     winners = latest_fetch(headers).where(F.col("status") == 200)
-    cards = spark.read.parquet(f"{location}/cards").drop("batch_id").dropDuplicates(["fetch_id", "card_no"])
+    cards = _log(spark, f"{location}/cards", CARDS_SCHEMA).drop("batch_id").dropDuplicates(["fetch_id", "card_no"])
     return cards.join(winners.select("fetch_id"), "fetch_id", "left_semi").select(LISTING_COLUMNS)
 
 

@@ -38,7 +38,7 @@ def latest_per_key(spark: SparkSession, location: str, keys: list[str], columns:
     """
     if not path_exists(spark, location):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(location)
+    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(location)
     if not keys:
         latest = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar())
         return latest.select(columns).limit(1)
