@@ -18,6 +18,7 @@ from shelfspark import sql_text as _q
 from shelfspark import storage, tables
 from shelfspark.functions import parse_price, price_category, rating_band, stock_flag
 from shelfspark.functions.times import as_utc
+from shelfspark.operators.reports import price_by_rating, quality_report, sample_curated
 from shelfspark.schemas import CURATED_COLUMNS, MAPPED_SCHEMA
 from shelfspark.sources.curated import scan_curated, write_curated
 
@@ -188,15 +189,11 @@ def query_stamp_processed(spark: SparkSession, root: str, run_time: datetime | N
 
 
 def query_quality_report_raw(spark: SparkSession, root: str) -> DataFrame:
-    from shelfspark.operators.reports import quality_report
-
     return quality_report(derived_before_validation(tables.raw_listings(spark, root)))
 
 
 def query_raw_price_by_rating(spark: SparkSession, root: str) -> DataFrame:
     """Curate in memory and summarise price per rating, writing nothing."""
-    from shelfspark.operators.reports import price_by_rating
-
     return price_by_rating(curate_frame(tables.raw_listings(spark, root)))
 
 
@@ -270,8 +267,6 @@ def query_curate(spark: SparkSession, root: str, run_time: datetime | None = Non
     Logs the reconciliation counts and a five-row sample, and returns the rows
     as read back from the written location.
     """
-    from shelfspark.operators.reports import sample_curated
-
     target = location or storage.new_location(spark, "curated/books")
     obs = Observation("curate")
     write_curated(curate_frame(tables.raw_listings(spark, root), run_time, obs), target)

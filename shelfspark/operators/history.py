@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import sql_text as _q
 from shelfspark import storage, tables
-from shelfspark.functions import parse_price, scrape_time, stock_flag
+from shelfspark.functions import parse_price, rating_band, scrape_time, stock_flag
 from shelfspark.functions.times import utc_date
 from shelfspark.operators.curate import kept_price
 
@@ -173,8 +173,6 @@ def book_price_summary(raw: DataFrame) -> DataFrame:
 def monthly_band_prices(raw: DataFrame) -> DataFrame:
     """Price trend: per UTC scrape month and rating band of the rows curation keeps,
     the row count, mean price (half up to pence) and share of rows in stock."""
-    from shelfspark.functions import rating_band
-
     rows = kept_timed_rows(raw).select(
         F.trunc(utc_date(F.col("ts")), "month").alias("scrape_month"),
         rating_band(F.col("rating")).alias("rating_band"),
