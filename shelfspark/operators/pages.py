@@ -314,20 +314,38 @@ def crawl_outcomes(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFra
 
 def crawl_summary(pages: DataFrame) -> DataFrame:
     """Per crawl, from the fetch log alone: fetches, distinct pages, pages fetched more than once,
-    first and last fetch time, and the error statuses seen (sorted, without repeats)."""
+    first and last fetch time, and the error statuses seen (sorted, without repeats).
+
+    Statuses are deduplicated per crawl before they are gathered, so the list
+    is bounded by the distinct statuses, not by the crawl's pages.
+    """
     per_page = pages.groupBy("crawl_id", "page").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.min("fetched_at").alias("first"),
         F.max("fetched_at").alias("last"),
-        F.collect_set(F.when(F.col("status") >= 400, F.col("status"))).alias("errors"),
     )
-    return per_page.groupBy("crawl_id").agg(
+    per_crawl = per_page.groupBy("crawl_id").agg(
         F.sum("fetches").cast("bigint").alias("n_fetches"),
         F.count(F.lit(1)).alias("n_pages"),
         F.count_if(F.col("fetches") > 1).alias("n_refetched_pages"),
         F.min("first").alias("first_fetch"),
         F.max("last").alias("last_fetch"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("error_statuses"),
+    )
+    errors = (
+        pages.where(F.col("status") >= 400)
+        .select("crawl_id", "status")
+        .distinct()
+        .groupBy("crawl_id")
+        .agg(F.sort_array(F.collect_list("status")).alias("error_statuses"))
+    )
+    return per_crawl.join(errors, "crawl_id", "left").select(
+        "crawl_id",
+        "n_fetches",
+        "n_pages",
+        "n_refetched_pages",
+        "first_fetch",
+        "last_fetch",
+        F.coalesce(F.col("error_statuses"), F.array().cast("array<int>")).alias("error_statuses"),
     )
 
 
