@@ -152,6 +152,17 @@ def crawl_cutoff(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame
 # Card extraction.
 
 
+def may_hold_card(html: Column, card) -> Column:
+    """JVM-side test that a page can hold a card: every class the card selector requires occurs in it.
+
+    Pages failing it never travel to the Python parser.
+    """
+    cond = html.isNotNull()
+    for c in card.steps[-1][1].classes:
+        cond = cond & (F.instr(html, c) > 0)
+    return cond
+
+
 def spread(pages: DataFrame) -> DataFrame:
     """Spread page rows over the cluster's cores when the scan yields fewer tasks than cores.
 
@@ -207,7 +218,7 @@ def raw_cards(
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow_schema)], schema=arrow_schema)
 
     src = spread(
-        pages.select(
+        pages.where(may_hold_card(F.col("html"), card_sel)).select(
             F.col("fetch_id").cast("bigint"), F.col("crawl_id").cast("bigint"), F.col("page").cast("int"), "html"
         )
     )
@@ -395,7 +406,8 @@ def extract_with_selectors(
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow_schema)], schema=arrow_schema)
 
     key = "page_id" if "page_id" in pages.columns else "fetch_id"
-    out = spread(pages.select(F.col(key).cast("bigint").alias("page_id"), "html")).mapInArrow(run, out_schema)
+    candidates = pages.where(may_hold_card(F.col("html"), card_sel))
+    out = spread(candidates.select(F.col(key).cast("bigint").alias("page_id"), "html")).mapInArrow(run, out_schema)
     if strip:
         out = out.select(
             "page_id", "card_no", *[strip_unicode(F.col(n)).alias(n) if f.read == "text" else F.col(n) for n, f in zip(names, specs)]
