@@ -220,3 +220,20 @@ def test_custom_selectors(spark):
     df = spark.createDataFrame([(5, body)], "page_id bigint, html string")
     got = [tuple(r) for r in pages.extract_with_selectors(df, "article", [("h", "h1", "text"), ("link", "a", "@href")]).collect()]
     assert got == [(5, 1, "Hello", "/a"), (5, 2, "Two", None)]
+
+
+def test_pages_stored_as_files(spark, scratch):
+    import os
+
+    from shelfspark.sources.pages import read_page_files
+
+    os.makedirs(f"{scratch}/site", exist_ok=True)
+    for n, body in [(1, CARD * 2), (2, CARD), (3, "<html>none</html>")]:
+        with open(f"{scratch}/site/page-{n}.html", "w", encoding="utf-8") as h:
+            h.write(body)
+    with open(f"{scratch}/site/index.html", "w", encoding="utf-8") as h:
+        h.write(CARD)
+    fetched = read_page_files(spark, f"{scratch}/site", crawl_id=5)
+    assert sorted(r.page for r in fetched.collect()) == [1, 2, 3]
+    got = sorted((r.crawl_id, r.page, r.card_no, r.title) for r in pages.extract_listings(fetched, B).collect())
+    assert got == [(5, 1, 1, "Salt & Stone"), (5, 1, 2, "Salt & Stone"), (5, 2, 1, "Salt & Stone")]
