@@ -16,6 +16,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _literal(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def table_name(database: str, table: str) -> str:
     return f"{_quote(database)}.{_quote(table)}"
 
@@ -23,7 +28,7 @@ def table_name(database: str, table: str) -> str:
 def ensure_database(spark: SparkSession, database: str) -> None:
     if not spark.catalog.databaseExists(database):
         where = f"{storage.work_root(spark)}/warehouse/{database}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{where}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_literal(where)}")
 
 
 def _location_of(spark: SparkSession, name: str) -> str | None:
@@ -64,7 +69,7 @@ def register_table(
         parts = f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by and schema else ""
         options = "OPTIONS (allowSingleQuotes 'false', allowNonNumericNumbers 'false')" if fmt == "json" else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt} {options} {parts} LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt} {options} {parts} LOCATION {_literal(location)}"
         )
     if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
         spark.catalog.recoverPartitions(f"{database}.{table}")
@@ -142,7 +147,7 @@ def evolve_schema(spark: SparkSession, database: str, table: str, location: str)
         fmt = _provider_of(spark, name)
         spark.sql(f"DROP TABLE {name}")
         parts = f"PARTITIONED BY ({', '.join(_quote(p) for p in part_cols)})" if part_cols else ""
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} {parts} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} {parts} LOCATION {_literal(location)}")
     if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
         spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
