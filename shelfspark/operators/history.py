@@ -287,11 +287,12 @@ class BookSnapshot:
         v = self._latest()
         return int(v.version) if v is not None else 0
 
-    def read(self) -> DataFrame:
-        v = self._latest()
+    def read(self, latest=None) -> DataFrame:
+        v = latest if latest is not None else self._latest()
         if v is None:
             return self.spark.createDataFrame([], _snapshot_schema())
-        return self.spark.read.parquet(f"{self.location}/versions/{v.folder}").select(SNAPSHOT_COLUMNS)
+        path = f"{self.location}/versions/{v.folder}"
+        return self.spark.read.schema(_snapshot_schema()).parquet(path).select(SNAPSHOT_COLUMNS)
 
     def merge(self, raw: DataFrame, partitions: list[tuple[str, str, str]] | None = None) -> DataFrame:
         """Merge every upload partition of ``raw`` not merged before (or only ``partitions``).
@@ -312,8 +313,9 @@ class BookSnapshot:
         todo_df = self.spark.createDataFrame(todo_rows, "year string, month string, day string")
         batch_raw = raw.join(F.broadcast(todo_df), ["year", "month", "day"], "left_semi")
         batch = _batch_best(kept_timed_rows(batch_raw))
-        merged = _combine(self.read(), batch)
-        version = self.current_version() + 1
+        latest = self._latest()
+        merged = _combine(self.read(latest), batch)
+        version = (int(latest.version) if latest is not None else 0) + 1
         folder = f"{version:06d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{self.location}/versions/{folder}")
         todo_df.select(
