@@ -28,7 +28,9 @@ from shelfspark.llm.texts import ROWS_AT_ONCE, documents, fit_in_task, id_and_te
 KINDS = ("email", "ip", "card", "phone")
 # Documents whose candidates train the trees, about this many at most.
 TRAINING_ROWS = 8_000
-PRECISION = 0.98  # of the candidates that a calibrated threshold selects
+# Least share of strict spans among the candidates above a threshold. Below 1, as candidates that a
+# strict pattern misses (a card number right after another number) count against it.
+PRECISION = 0.9
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
