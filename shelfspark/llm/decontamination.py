@@ -7,10 +7,9 @@ they leave of a term is projected at random into further dimensions. Windows of
 candidate counts as a leak if the longest common subsequence of words covers most of the item and
 the item's closing part, where the answer stands, is there too.
 
-The decomposition needs one pass over the corpus. With passages N (word counts), weights D (inverse
-document frequencies) and a random matrix R, tasks add up Y = N'NR; D Y is then a sketch of the
-TF-IDF passages' Gram matrix, from which the Nystrom formula gives singular vectors and values. Terms
-are hashed, so what tasks send and receive has a fixed size.
+The decomposition needs one pass over the corpus: every passage is added, with a random sign, to one
+of a few rows, and the singular vectors of these rows, weighted by inverse document frequency, stand
+for those of all passages. Terms are hashed, so what tasks send and receive has a fixed size.
 
 Defined results: null and empty texts and items match nothing; repeated rows give repeated links;
 without benchmark items the result is empty.
@@ -18,7 +17,6 @@ without benchmark items the result is empty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.texts import documents, id_and_text, map_slices, slices
-from shelfspark.llm.toxicity import WordHashes
+from shelfspark.llm.word_hashes import HashedTexts
 from shelfspark.tables import read_table
 
-TERMS = 1 << 15
-RANK = 32
+TERMS = 1 << 14  # what terms_of gives
+RANK = 16
+ROWS = 64  # of the sketch
 RESIDUAL = 32  # dimensions for what the singular vectors leave out
 LATENT = 0.5  # weight of the singular directions against the residual ones
 PASSAGE = 64  # words
@@ -40,45 +39,37 @@ COSINE = 0.58
 COMMON = 0.6  # share of an item's words in the longest common subsequence
 VERBATIM = 0.9  # share above which no separate look at the answer is needed
 ANSWER = 0.5  # share of the closing quarter's words that must be found
-SEGMENT = 50_000  # words handled at once in very long texts
+STEP = 5  # words; windows begin and end at whole steps
+SEGMENT = 20_000  # words handled at once, in whole steps
 ITEMS_AT_ONCE = 2_000
-WORD = re.compile(r"\w+")
 
 
-def random_terms() -> np.ndarray:
-    return np.random.default_rng(7).standard_normal((TERMS, RANK), dtype=np.float32)
-
-
-def terms_of(words: list[str], hashes: WordHashes) -> np.ndarray:
-    return np.fromiter(map(hashes.__getitem__, words), np.int64, len(words)) & (TERMS - 1)
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - 14)).astype(np.int64)
 
 
 def term_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Sketch Y, passages per term, occurrences per term, and the number of passages, over all documents."""
+    """Sketch rows, passages per term, occurrences per term, and the number of passages, over all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, r = WordHashes(), random_terms()
-        total, passages = np.zeros((RANK + 2, TERMS)), 0
+        total, passages = np.zeros((ROWS + 2, TERMS)), 0
         for rows in slices(batches):
-            found, sizes = [], []
-            for text in rows["text"]:
-                terms = terms_of(WORD.findall((text or "").lower()), hashes)
-                found.append(terms)
-                sizes += [PASSAGE] * (len(terms) // PASSAGE) + [len(terms) % PASSAGE] * (len(terms) % PASSAGE > 0)
+            texts = HashedTexts(rows["text"])
+            sizes = [n for words in np.diff(texts.first).tolist() for n in [PASSAGE] * (words // PASSAGE) + [words % PASSAGE] * (words % PASSAGE > 0)]
             if not sizes:
                 continue
-            terms, sizes = np.concatenate(found), np.array(sizes)
+            terms = terms_of(texts.hashes)
             starts = np.cumsum(sizes) - sizes
-            vectors = np.add.reduceat(r[terms], starts, axis=0) / sizes[:, None]
-            number = np.repeat(np.arange(len(sizes)), sizes)
-            for k in range(RANK):
-                total[k] += np.bincount(terms, vectors[number, k], TERMS)
-            total[RANK] += np.bincount(np.unique(number * TERMS + terms) % TERMS, minlength=TERMS)
-            total[RANK + 1] += np.bincount(terms, minlength=TERMS)
+            # A passage's row and sign depend on its terms alone, so that a rerun adds up the same.
+            mixed = (np.add.reduceat(terms * terms + 12345, starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
+            row, sign = (mixed % np.uint64(ROWS)).astype(np.int64), np.where(mixed & np.uint64(1 << 20), 1.0, -1.0)
+            total[:ROWS] += np.bincount(np.repeat(row * TERMS, sizes) + terms, np.repeat(sign / sizes, sizes), ROWS * TERMS).reshape(ROWS, TERMS)
+            total[ROWS] += np.bincount(np.unique(np.repeat(np.arange(len(sizes)) * TERMS, sizes) + terms) % TERMS, minlength=TERMS)
+            total[ROWS + 1] += np.bincount(terms, minlength=TERMS)
             passages += len(sizes)
         if passages:
             parts = [row.astype(np.float32).tobytes() for row in total]
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(RANK + 2), pa.int32()), "sums": pa.array(parts, pa.binary()), "passages": pa.array([passages] * (RANK + 2), pa.int64())})
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(ROWS + 2), pa.int32()), "sums": pa.array(parts, pa.binary()), "passages": pa.array([passages] * (ROWS + 2), pa.int64())})
 
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, list] = {}
@@ -87,28 +78,25 @@ def term_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, in
                 held = sums.setdefault(part, [np.zeros(TERMS), 0])
                 held[0] += np.frombuffer(data, np.float32)
                 held[1] += passages
-        yield pd.DataFrame({"part": list(sums), "sums": [v[0].tobytes() for v in sums.values()], "passages": [v[1] for v in sums.values()]})
+        yield pd.DataFrame({"part": list(sums), "sums": [v[0].astype(np.float32).tobytes() for v in sums.values()], "passages": [v[1] for v in sums.values()]})
 
     schema = "part int, sums binary, passages bigint"
     summed = id_and_text(docs).select("text").mapInArrow(run, schema).repartition("part").mapInPandas(add, schema).collect()
-    y = np.zeros((RANK + 2, TERMS))
+    total = np.zeros((ROWS + 2, TERMS))
     for part, data, _ in summed:
-        y[part] = np.frombuffer(data, float)
-    return y[:RANK].T, y[RANK], y[RANK + 1], max((row[2] for row in summed), default=0)
+        total[part] = np.frombuffer(data, np.float32)
+    return total[:ROWS], total[ROWS], total[ROWS + 1], max((row[2] for row in summed), default=0)
 
 
 def term_vectors(docs: DataFrame) -> np.ndarray:
     """A vector for every hashed term: its place among the singular directions, then its residual."""
-    y, passages_with, occurrences, passages = term_sketch(docs)
+    rows, passages_with, occurrences, passages = term_sketch(docs)
     if not passages:
         return np.zeros((TERMS, RESIDUAL), np.float32)
     idf = np.log((passages + 1) / (passages_with + 1)) + 0.1
-    sketch = idf[:, None] * y
-    core = (random_terms() / idf[:, None]).T @ sketch
-    values, vectors = np.linalg.eigh((core + core.T) / 2)
-    kept = values > values.max() * 1e-6
-    root = sketch @ (vectors[:, kept] / np.sqrt(values[kept]))
-    u, s, _ = np.linalg.svd(root, full_matrices=False)  # s: singular values of the TF-IDF passages
+    _, s, v = np.linalg.svd(rows * idf, full_matrices=False)
+    kept = s[:RANK] > s[0] * 1e-6
+    u, s = v[:RANK][kept].T, s[:RANK][kept]
     rest = np.random.default_rng(8).standard_normal((TERMS, RESIDUAL))
     seen = occurrences / occurrences.sum()
 
@@ -124,17 +112,20 @@ def term_vectors(docs: DataFrame) -> np.ndarray:
 class Item:
     """A benchmark item prepared for comparison."""
 
-    def __init__(self, item_id: int, words: list[str], vector: np.ndarray):
+    def __init__(self, item_id: int, words: list[bytes], vector: np.ndarray):
         self.item_id, self.words, self.vector = item_id, words, vector
-        self.places: dict[str, int] = {}
+        self.places: dict[bytes, int] = {}
         for i, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << i
 
-    def common(self, words: list[str]) -> tuple[float, float]:
+    def common(self, words: list[bytes]) -> tuple[float, float]:
         """Shares of the item and of its closing quarter in the longest common subsequence with ``words``.
 
+        Both are 0 where the first can't reach COMMON.
         Bit-parallel: a zero bit in ``row`` marks a place of the item where the subsequence grows.
         """
+        if len(self.places.keys() - set(words)) > (1 - COMMON) * len(self.words):
+            return 0.0, 0.0  # too many of the item's words are missing
         full = (1 << len(self.words)) - 1
         row = full
         for word in words:
@@ -147,36 +138,56 @@ class Item:
 
 def prepared(items: list[tuple[int, str]], terms: np.ndarray) -> list[tuple[int, np.ndarray, list[Item]]]:
     """Items grouped by window length: (words in the window, item vectors as columns, items)."""
-    hashes, groups = WordHashes(), {}
-    for item_id, text in items:
-        if words := WORD.findall((text or "").lower()):
-            vector = terms[terms_of(words, hashes)].sum(axis=0)
-            window = max(4, round(4 * 1.4 ** round(np.log(len(words) / 4) / np.log(1.4))))
+    groups: dict[int, list[Item]] = {}
+    texts = HashedTexts([text for _, text in items])
+    for (item_id, _), start, stop in zip(items, texts.first[:-1].tolist(), texts.first[1:].tolist(), strict=True):
+        if words := texts.words(start, stop):
+            vector = terms[terms_of(texts.hashes[start:stop])].sum(axis=0)
+            window = STEP * max(1, round(1.4 ** round(np.log(len(words) / STEP) / np.log(1.4))))
             groups.setdefault(window, []).append(Item(item_id, words, vector / max(float(np.linalg.norm(vector)), 1e-12)))
     return [(window, np.stack([i.vector for i in found], axis=1), found) for window, found in sorted(groups.items())]
 
 
-def leaks_in(text: str | None, terms: np.ndarray, groups: list, hashes: WordHashes) -> dict[int, tuple]:
-    """Best (common, cosine, first word) of each item found in a text."""
-    words = WORD.findall((text or "").lower())
-    best: dict[int, tuple] = {}
-    widest = 2 * max((g[0] for g in groups), default=0)
-    for base in range(0, len(words), SEGMENT):
-        part = words[base : base + SEGMENT + widest]
-        sums = np.zeros((len(part) + 1, terms.shape[1]), np.float32)
-        np.cumsum(terms[terms_of(part, hashes)], axis=0, out=sums[1:])
+def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list) -> dict[tuple[int, int], tuple]:
+    """Best (common, cosine, first word) of each (position in ``texts``, item) found.
+
+    All texts lie in one row, each padded to whole steps with terms that count nothing; a window may
+    reach into the next text, but the words compared with an item are those of one text.
+    """
+    hashed = HashedTexts(texts)
+    sizes = np.diff(hashed.first)
+    padded = -(-sizes // STEP) * STEP
+    begins = np.cumsum(padded) - padded
+    widest = max((g[0] for g in groups), default=0)
+    row = np.full(int(padded.sum()) + widest, TERMS)
+    row[np.arange(len(hashed.hashes)) + np.repeat(begins - hashed.first[:-1], sizes)] = terms_of(hashed.hashes)
+    vectors_of = np.vstack([terms, np.zeros((1, terms.shape[1]), np.float32)])
+    best: dict[tuple[int, int], tuple] = {}
+    for base in range(0, len(row) - widest, SEGMENT):
+        part = row[base : base + SEGMENT + widest]
+        steps = vectors_of[part].reshape(-1, STEP, terms.shape[1]).sum(axis=1)
+        sums = np.zeros((len(steps) + 1, terms.shape[1]), np.float32)
+        np.cumsum(steps, axis=0, out=sums[1:])
         for window, vectors, items in groups:
-            starts = np.arange(0, max(1, len(part) - window + 1), window // 4)
-            if len(part) > window and starts[-1] != len(part) - window:
-                starts = np.append(starts, len(part) - window)
-            found = sums[np.minimum(starts + window, len(part))] - sums[starts]
-            cosines = (found @ vectors) / np.maximum(np.linalg.norm(found, axis=1), 1e-12)[:, None]
-            for at, k in zip(*np.nonzero(cosines >= COSINE), strict=True):
-                item, start = items[k], int(starts[at])
-                near = part[max(0, start - window // 2) : start + window + window // 2]
-                common, answer = item.common(near)
-                if common >= VERBATIM or (common >= COMMON and answer >= ANSWER):
-                    best[item.item_id] = max(best.get(item.item_id, (0.0,)), (common, float(cosines[at, k]), base + start))
+            stride = max(1, window // STEP // 3)
+            found = sums[window // STEP :: stride]
+            found = found - sums[: len(sums) - window // STEP : stride]
+            lengths = np.sqrt(np.einsum("ij,ij->i", found, found)) + 1e-9
+            products = found @ vectors
+            for hit in np.flatnonzero(products >= COSINE * lengths[:, None]).tolist():
+                at, k = divmod(hit, len(items))
+                start = base + at * stride * STEP
+                # The texts a window touches: usually one, more where short texts meet.
+                for text in range(int(np.searchsorted(begins, start, "right")) - 1, int(np.searchsorted(begins, start + window, "left"))):
+                    word = start - int(begins[text])
+                    low, high = max(0, word - window // 2), min(int(sizes[text]), word + window + window // 2)
+                    if high <= low:
+                        continue
+                    first = int(hashed.first[text])
+                    common, answer = items[k].common(hashed.words(first + low, first + high))
+                    if common >= VERBATIM or (common >= COMMON and answer >= ANSWER):
+                        key = (text, items[k].item_id)
+                        best[key] = max(best.get(key, (0.0,)), (common, float(products[at, k] / lengths[at]), max(0, word)))
     return best
 
 
@@ -198,10 +209,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, terms: np.ndarray | N
         sent = spark.sparkContext.broadcast(sorted(map(tuple, own.collect())))
 
         def make(sent=sent):
-            groups, hashes = prepared(sent.value, terms.value), WordHashes()
+            groups = prepared(sent.value, terms.value)
 
             def each(rows):
-                out = [(d, i, *v) for d, t in zip(rows["doc_id"], rows["text"], strict=True) for i, v in sorted(leaks_in(t, terms.value, groups, hashes).items())]
+                out = [(rows["doc_id"][row], item, *found) for (row, item), found in sorted(leaks_in(rows["text"], terms.value, groups).items())]
                 return {name: [row[k] for row in out] for k, name in enumerate(("doc_id", "item_id", "common", "cosine", "first_word"))}
 
             return each
