@@ -30,7 +30,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 BITS = 13
-ROWS_PER_LANGUAGE = 600  # about so many documents of each language are learnt from
+ROWS_PER_LANGUAGE = 400  # about so many documents of each language are learnt from
 CHUNK = 1 << 18  # characters
 LETTER = re.compile(r"[^\W\d_]")
 SPACES = re.compile(r"[\W\d_]+")
@@ -73,7 +73,10 @@ def fit_machines(rows: pd.DataFrame) -> dict:
         if LETTER.search(short := " ".join(words[at % len(words) :][: 1 + at % 7])):
             texts.append(short)
             labels.append(lang)
-    x = np.stack([np.bincount(f := runs(t), minlength=1 << BITS) / len(f) for t in texts]).astype(np.float32)
+    x = np.empty((len(texts), 1 << BITS), np.float32)
+    for i, text in enumerate(texts):
+        found = runs(text)
+        x[i] = np.bincount(found, minlength=1 << BITS) / len(found)
     scale = (1 / np.sqrt(x.mean(axis=0) + 1e-5)).astype(np.float32)
     x *= scale
     own, families = np.array(labels), np.array([model["family_of"][lang] for lang in labels])
