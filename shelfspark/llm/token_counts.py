@@ -19,6 +19,7 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm.texts import documents, id_and_text, map_slices
+from shelfspark.llm.word_tokens import load, word_ids
 
 CHUNK = 32_768  # characters
 OVERLAP = 512
@@ -30,15 +31,9 @@ UNSAFE = re.compile(r"[^!-~\w] ")  # a space that doesn't follow a visible chara
 class TokenCounter:
     """Counts tokens as a byte-level ``tokenizers`` vocabulary gives them, without added special tokens."""
 
-    def __init__(self, path: str, chunk: int = CHUNK, overlap: int = OVERLAP, most_words: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.chunk, self.overlap, self.most_words = chunk, overlap, most_words
-        self.known: dict[str, int] = {}  # tokens of a space and the word after it
+    def __init__(self, path: str, chunk: int = CHUNK, overlap: int = OVERLAP):
+        self.tokenizer, self.chunk, self.overlap = load(path), chunk, overlap
+        self.known = word_ids(path, before=" ")
 
     def count(self, text: str) -> int:
         return self._count_long(text) if len(text) > self.chunk else self._count_short(text)
@@ -49,14 +44,8 @@ class TokenCounter:
             first, words = text[: cuts[1]], [text[a + 1 : b] for a, b in zip(cuts[1:-1], cuts[2:], strict=True)]
         else:
             first, *words = text.split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if len(self.known) > self.most_words:
-                self.known = {}
-                new = list(dict.fromkeys(words))
-            found = self.tokenizer.encode_batch([" " + w for w in new], add_special_tokens=False)
-            self.known.update(zip(new, map(len, found), strict=True))
-        return len(self.tokenizer.encode(first, add_special_tokens=False)) + sum(map(self.known.__getitem__, words))
+        ids = len(self.tokenizer.encode(first, add_special_tokens=False)) * 4 + sum(map(len, map(self.known.__getitem__, words)))
+        return ids // 4
 
     def _encoded(self, text: str, start: int, stop: int) -> tuple[list[int], list[int]]:
         """Ids of a chunk and where in the text each ends."""

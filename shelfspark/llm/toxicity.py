@@ -12,6 +12,7 @@ any labelled document every score is 0; extra columns are ignored.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +31,7 @@ THRESHOLD = 0.5
 
 
 class WordHashes(dict):
-    """Word to 32-bit hash, remembered per task and emptied when it grows large."""
+    """Word to 32-bit hash, remembered by the worker process and emptied when it grows large."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > 400_000:
@@ -39,6 +40,11 @@ class WordHashes(dict):
         return h
 
 
+@lru_cache(maxsize=1)
+def word_hashes() -> WordHashes:
+    return WordHashes()
+
+
 def features(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Buckets of a text's words, neighbouring pairs and skip-one pairs, repeats included."""
     words = WORD.findall((text or "").lower())
@@ -93,7 +99,7 @@ def toxicity_scores(docs: DataFrame, model: dict) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)  # at most one weight per bucket, mostly zeros left out
 
     def make():
-        weights, hashes = np.zeros(BUCKETS, np.float32), WordHashes()
+        weights, hashes = np.zeros(BUCKETS, np.float32), word_hashes()
         weights[sent.value["buckets"]] = sent.value["weights"]
 
         def score(text: str | None) -> float:

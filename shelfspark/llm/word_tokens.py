@@ -1,43 +1,90 @@
-"""Token ids of texts from a tokenizer that drops white space, with each word encoded once per task."""
+"""Token ids of single words, each worked out once per worker process.
+
+Byte-pair tokenizers never join words across white space, so a text's ids are those of its parts.
+Most parts are letters followed by a little punctuation; these go straight to the tokenizer's merge
+model, which is several times faster than its full pipeline. Everything else takes the pipeline.
+"""
 
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
+# Letters that normalisation leaves as they are and that have a one-letter lower case; then marks
+# that form one pre-token after letters (no apostrophe, which can begin a contraction).
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([.,;:!?*#$%&]*)")
 
-class WordEncoder:
-    """Encodes texts with a ``tokenizers`` vocabulary whose pre-tokenizer never joins words across white space.
 
-    Such a text's ids are those of its space-separated parts in order, so frequent words are looked up
-    instead of encoded again. Only spaces and line breaks separate parts; other white space stays
-    inside a part and is left to the tokenizer.
+def byte_letters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b) if b in own else chr(next(others)) for b in range(256)}
+
+
+@lru_cache(maxsize=4)
+def load(path: str):
+    """The ``tokenizers`` vocabulary at a path, without truncation or padding; kept by the worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class WordIds(dict):
+    """Word to its ids as little-endian unsigned 32-bit numbers, with ``before`` put in front of every word.
+
+    When full, it keeps the words that came first, which are the frequent ones.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, before: str = "", lower: bool = False, most: int = 500_000):
+        self.tokenizer, self.before, self.lower, self.most = load(path), before, lower, most
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+
+    def _merged(self, plain: str) -> list[int]:
+        text = plain if plain.isascii() and " " not in plain else "".join(self.letters[b] for b in plain.encode())
+        return [token.id for token in self.model.tokenize(text)]
+
+    def __missing__(self, word: str) -> bytes:
+        parts = PLAIN.fullmatch(word)
+        if parts is None or not word:
+            ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
+        else:
+            letters, marks = parts.groups()
+            if self.lower:
+                letters = letters.lower()
+            ids = self._merged(self.before + (letters or marks)) + (self._merged(marks) if letters and marks else [])
+        found = np.array(ids, "<u4").tobytes()
+        if len(word) <= 64:
+            if len(self) >= self.most:
+                kept = dict(islice(self.items(), self.most // 2))
+                self.clear()
+                self.update(kept)
+            self[word] = found
+        return found
+
+
+@lru_cache(maxsize=2)
+def word_ids(path: str, before: str = "", lower: bool = False) -> WordIds:
+    return WordIds(path, before, lower)
+
+
+class WordEncoder:
+    """Ids of whole texts for a vocabulary that lower-cases and drops white space.
+
+    Only spaces and line breaks separate words here; other white space stays inside a word and is
+    left to the tokenizer.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-        self.most_words = most_words
+    def __init__(self, path: str):
+        self.known = word_ids(path, lower=True)
 
     def ids(self, text: str) -> bytes:
-        """All ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        parts = []
-        for at in range(0, len(words), 100_000):
-            some = words[at : at + 100_000]
-            new = [w for w in dict.fromkeys(some) if w not in self.known]
-            if new:
-                if len(self.known) > self.most_words:
-                    self.known = {"": b""}
-                    new = list(dict.fromkeys(some))
-                for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            parts.append(b"".join(map(self.known.__getitem__, some)))
-            for word in new:
-                if len(word) > 1000:
-                    del self.known[word]
-        return b"".join(parts)
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
