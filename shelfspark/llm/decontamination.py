@@ -64,7 +64,8 @@ def term_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, in
             mixed = (np.add.reduceat(terms * terms + 12345, starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
             row, sign = (mixed % np.uint64(ROWS)).astype(np.int64), np.where(mixed & np.uint64(1 << 20), 1.0, -1.0)
             total[:ROWS] += np.bincount(np.repeat(row * TERMS, sizes) + terms, np.repeat(sign / sizes, sizes), ROWS * TERMS).reshape(ROWS, TERMS)
-            total[ROWS] += np.bincount(np.unique(np.repeat(np.arange(len(sizes)) * TERMS, sizes) + terms) % TERMS, minlength=TERMS)
+            met = np.sort(np.repeat(np.arange(len(sizes)) * TERMS, sizes) + terms)
+            total[ROWS] += np.bincount(met[np.append(True, met[1:] != met[:-1])] & (TERMS - 1), minlength=TERMS)
             total[ROWS + 1] += np.bincount(terms, minlength=TERMS)
             passages += len(sizes)
         if passages:
@@ -117,6 +118,7 @@ class Item:
         self.places: dict[bytes, int] = {}
         for i, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << i
+        self.distinct = frozenset(words)
 
     def common(self, words: list[bytes]) -> tuple[float, float]:
         """Shares of the item and of its closing quarter in the longest common subsequence with ``words``.
@@ -124,7 +126,7 @@ class Item:
         Both are 0 where the first can't reach COMMON.
         Bit-parallel: a zero bit in ``row`` marks a place of the item where the subsequence grows.
         """
-        if len(self.places.keys() - set(words)) > (1 - COMMON) * len(self.words):
+        if len(self.distinct.difference(words)) > (1 - COMMON) * len(self.words):
             return 0.0, 0.0  # too many of the item's words are missing
         full = (1 << len(self.words)) - 1
         row = full
@@ -165,16 +167,18 @@ def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list) -> dict[t
     best: dict[tuple[int, int], tuple] = {}
     for base in range(0, len(row) - widest, SEGMENT):
         part = row[base : base + SEGMENT + widest]
-        steps = vectors_of[part].reshape(-1, STEP, terms.shape[1]).sum(axis=1)
+        steps = np.take(vectors_of, part[::STEP], axis=0)
+        for k in range(1, STEP):
+            steps += np.take(vectors_of, part[k::STEP], axis=0)
         sums = np.zeros((len(steps) + 1, terms.shape[1]), np.float32)
         np.cumsum(steps, axis=0, out=sums[1:])
         for window, vectors, items in groups:
             stride = max(1, window // STEP // 3)
             found = sums[window // STEP :: stride]
             found = found - sums[: len(sums) - window // STEP : stride]
-            lengths = np.sqrt(np.einsum("ij,ij->i", found, found)) + 1e-9
-            products = found @ vectors
-            for hit in np.flatnonzero(products >= COSINE * lengths[:, None]).tolist():
+            found /= np.sqrt(np.einsum("ij,ij->i", found, found))[:, None] + np.float32(1e-9)
+            cosines = found @ vectors
+            for hit in np.flatnonzero(cosines >= np.float32(COSINE)).tolist():
                 at, k = divmod(hit, len(items))
                 start = base + at * stride * STEP
                 # The texts a window touches: usually one, more where short texts meet.
@@ -187,7 +191,7 @@ def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list) -> dict[t
                     common, answer = items[k].common(hashed.words(first + low, first + high))
                     if common >= VERBATIM or (common >= COMMON and answer >= ANSWER):
                         key = (text, items[k].item_id)
-                        best[key] = max(best.get(key, (0.0,)), (common, float(products[at, k] / lengths[at]), max(0, word)))
+                        best[key] = max(best.get(key, (0.0,)), (common, float(cosines[at, k]), max(0, word)))
     return best
 
 
