@@ -61,7 +61,7 @@ def machine(x: np.ndarray, sign: np.ndarray, steps: int = 300, penalty: float =
 def fit_machines(rows: pd.DataFrame) -> dict:
     """Classes compared by each machine and all weights; ``rows`` has doc_id, text and lang."""
     family_of = {lang: family for family, langs in FAMILIES.items() for lang in langs}
-    rows = rows[[bool(LETTER.search(t or "")) for t in rows["text"]]].sort_values(["doc_id", "text"])
+    rows = rows[np.array([bool(LETTER.search(t or "")) for t in rows["text"]], bool)].sort_values(["doc_id", "text"])
     langs = sorted(set(rows["lang"]))
     model = {"langs": langs, "family_of": {lang: family_of.get(lang, "other") for lang in langs}, "pairs": [], "weights": np.zeros((1 << BITS, 0), np.float32)}
     if not langs:

@@ -113,6 +113,9 @@ def fit_models(rows: pd.DataFrame) -> list[tuple[dict, float]]:
             seen[kind].append((crc32(doc_id.encode()) % 3 == 0, span in strict[kind], span, describe(text, span)))
     models = []
     for found in seen:
+        if not found:
+            models.append((boost(np.zeros((0, 1)), np.zeros(0)), np.inf))
+            continue
         found.sort()
         x, y, held = np.array([f[3] for f in found], float).reshape(len(found), -1), np.array([f[1] for f in found], float), np.array([f[0] for f in found], bool)
         model = boost(x[~held], y[~held])
