@@ -247,15 +247,12 @@ class CardParser(HTMLParser):
 
 
 def may_hold(html: str, card: Selector) -> bool:
-    """Cheap test that a page can contain a card at all: its tag and classes occur in the text.
+    """Cheap test that a page can contain a card at all: its tag occurs in the text.
 
     Pages that fail it (error pages, other templates) skip the parser entirely.
     """
     _, subject = card.steps[-1]
-    lowered = html if subject.tag is None else html.lower()
-    if subject.tag is not None and f"<{subject.tag}" not in lowered:
-        return False
-    return all(c in html for c in subject.classes)
+    return subject.tag is None or f"<{subject.tag}" in html.lower()
 
 
 def extract_cards(html: str | None, card: Selector, fields: list[Field]) -> list[list[str | None]]:

@@ -11,8 +11,12 @@ PRICE_NOISE = "£,\t\n\x0b\f\r "
 # A plain decimal number with optional sign and exponent.
 NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Exact decimal used for rounding; wide enough for any real price.
-_EXACT = "decimal(38,10)"
+# Digits after the third decimal place cannot change a half-up rounding to pence, so they are cut
+# from plain numbers; what is left fits this decimal exactly.
+SURPLUS_DIGITS = "^([+-]?[0-9]*[.][0-9]{3})[0-9]+$"
+_EXACT = "decimal(38,3)"
+# For numbers with an exponent, whose digits can't be cut as text.
+_SCALED = "decimal(38,18)"
 
 _INF = float("inf")
 
@@ -40,6 +44,7 @@ def parse_price(price_raw: Column) -> Column:
     numbers too large for the decimal fall back to double rounding.
     """
     cleaned = price_text_cleaned(price_raw)
-    exact = F.round(cleaned.try_cast(_EXACT), 2).cast("double")
+    plain = F.when(~F.lower(cleaned).contains("e"), F.regexp_replace(cleaned, SURPLUS_DIGITS, "$1"))
+    exact = F.round(F.coalesce(plain.try_cast(_EXACT), cleaned.try_cast(_SCALED)), 2).cast("double")
     wide = F.round(cleaned.try_cast("double"), 2)
     return F.when(cleaned.rlike(NUMBER_PATTERN), F.coalesce(exact, finite_or_null(wide)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of up to 6 digits, 'T' or a
 # space between date and time, and an optional trailing 'Z'.
 SCRAPE_TIME_PATTERN = (
-    "^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]{1,6})?Z?$"
+    "^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]{1,6})?Z?\\z"
 )
 
 DATE_PREFIX_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -22,7 +22,7 @@ def scrape_time(scraped_at: Column) -> Column:
     """
 
     def at(pos: int, n: int) -> Column:
-        return F.substring(scraped_at, pos, n).cast("int")
+        return F.substring(scraped_at, pos, n).try_cast("int")
 
     seconds = F.concat(F.substring(scraped_at, 18, 2), F.rtrim(F.substring(scraped_at, 20, 8), F.lit("Z")))
     stamp = F.call_function(
@@ -32,7 +32,7 @@ def scrape_time(scraped_at: Column) -> Column:
         at(9, 2),
         at(12, 2),
         at(15, 2),
-        seconds.cast("decimal(8,6)"),
+        seconds.try_cast("decimal(8,6)"),
         F.lit("UTC"),
     )
     return F.when(scraped_at.rlike(SCRAPE_TIME_PATTERN) & (at(18, 2) < 60), stamp)

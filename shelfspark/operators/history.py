@@ -76,7 +76,7 @@ def kept_timed_rows(raw: DataFrame) -> DataFrame:
     return priced.where(kept_price(F.col("price_gbp")) & F.col("detail_url").isNotNull() & F.col("ts").isNotNull())
 
 
-def value_changes(rows: DataFrame, value: str, order: list[str], parts: int | None = None) -> DataFrame:
+def value_changes(rows: DataFrame, value: str, order: list[str]) -> DataFrame:
     """Rows whose ``value`` differs from the same book's previous row.
 
     Input: detail_url, ts and the ``order`` columns (which include ``value``);
@@ -84,24 +84,16 @@ def value_changes(rows: DataFrame, value: str, order: list[str], parts: int | No
     old, new.
 
     Exact repeats cannot change the value, so they are collapsed first (a
-    map-side combined aggregation).  The rows are then range-partitioned on
-    (book, ts, *order): the range partitioner splits a heavily scraped book
-    over several partitions, and each (book, partition) piece is a bucket
-    compared row by row.  The first row of a bucket is compared with the last
-    value of the book's previous bucket; that second window sees at most one
-    row per partition for any book.
+    map-side combined aggregation).  A heavily scraped book is split by the hour
+    of the scrape: rows are compared inside each (book, hour) bucket, and the
+    first row of a bucket with the last value of the book's previous bucket.
+    That second window sees at most one row per hour for any book.
     """
     keys = ["detail_url", "ts", *order]
-    n = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        rows.select(keys)
-        .distinct()
-        .repartitionByRange(n, *keys)
-        .withColumn("bucket", F.spark_partition_id())
-    )
+    bucketed = rows.select(keys).distinct().withColumn("bucket", F.floor(F.unix_seconds("ts") / F.lit(3600)))
     w = Window.partitionBy("detail_url", "bucket").orderBy("ts", *order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = ranged.select(
+    ordered = bucketed.select(
         "detail_url",
         "ts",
         "bucket",
@@ -120,19 +112,19 @@ def value_changes(rows: DataFrame, value: str, order: list[str], parts: int | No
     )
 
 
-def price_changes(raw: DataFrame, parts: int | None = None) -> DataFrame:
+def price_changes(raw: DataFrame) -> DataFrame:
     """Every scrape whose price differs from the book's previous scrape.
 
     Order within a book: scrape time, upload date, price.
     """
     rows = kept_timed_rows(raw).select("detail_url", "ts", "ymd", "price_gbp")
-    changes = value_changes(rows, "price_gbp", ["ymd", "price_gbp"], parts)
+    changes = value_changes(rows, "price_gbp", ["ymd", "price_gbp"])
     return changes.select(
         "detail_url", F.col("ts").alias("changed_at"), F.col("old").alias("old_price"), F.col("new").alias("new_price")
     )
 
 
-def stock_changes(raw: DataFrame, parts: int | None = None) -> DataFrame:
+def stock_changes(raw: DataFrame) -> DataFrame:
     """Every scrape where a book goes in or out of stock compared with its previous scrape.
 
     Rows are those curation keeps, with a scrape time; order within a book:
@@ -141,7 +133,7 @@ def stock_changes(raw: DataFrame, parts: int | None = None) -> DataFrame:
     rows = kept_timed_rows(raw).select(
         "detail_url", "ts", "ymd", "price_gbp", stock_flag(F.col("availability")).alias("in_stock")
     )
-    changes = value_changes(rows, "in_stock", ["ymd", "price_gbp", "in_stock"], parts)
+    changes = value_changes(rows, "in_stock", ["ymd", "price_gbp", "in_stock"])
     return changes.select("detail_url", F.col("ts").alias("changed_at"), F.col("new").alias("in_stock"))
 
 

@@ -1,9 +1,8 @@
 """Checks on landed raw files, line by line, before they are read as a table.
 
-Lines are classified with Spark's own JSON functions: ``try_parse_json`` (a
-strict parser: no single quotes, no NaN) decides whether a line is one JSON
-object, ``json_object_keys`` lists its keys, and ``schema_of_variant`` tells
-the JSON kind of a value.  All of it stays in the JVM.
+Lines are classified with Spark's own JSON functions: ``is_json_object`` decides
+whether a line is one JSON object, ``json_object_keys`` lists its keys, and
+``schema_of_variant`` tells the JSON kind of a value.  All of it stays in the JVM.
 """
 
 from __future__ import annotations
@@ -12,22 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import storage, tables
+from shelfspark.functions.json_lines import is_blank, is_json_object
 from shelfspark.schemas import RECORD_FIELDS
 
 
-def is_blank(line: Column) -> Column:
-    return F.trim(F.regexp_replace(line, "[\\t\\n\\x0B\\f\\r]", " ")) == ""
-
-
 def parsed(line: Column) -> Column:
     return F.try_parse_json(line)
 
 
-def is_json_object(line: Column) -> Column:
-    v = parsed(line)
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def json_kind(line: Column, key: str) -> Column:
     """The JSON kind of a top-level value ('STRING', 'BIGINT', ...), NULL if absent."""
     return F.schema_of_variant(F.variant_get(parsed(line), f"$.{key}", "variant"))

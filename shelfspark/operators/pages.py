@@ -5,13 +5,14 @@ key.  Pages are filtered at the scan (status, page limit), cards are
 extracted where the pages were read, and only the compact card rows meet the
 (equally compact) choice of the winning fetch per page in a join on
 ``fetch_id``.  Only ``scan_pages``, whose result is the HTML itself, moves it
-through a shuffle, and ``spread`` deals pages round-robin when a scan has too
-few tasks to keep every core parsing.
+through a shuffle, and ``spread`` deals pages out again where a caller asks for
+more parsing tasks than the scan has.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -86,7 +87,7 @@ def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     window spans at most ``limit`` rows.
     """
     crawls = pages.select("crawl_id").distinct()
-    fetched = latest_fetch(pages.where(F.col("page").between(1, limit)))
+    fetched = latest_fetch(pages.where(F.col("page").between(1, limit))).where(F.col("status") == 200)
     w = Window.partitionBy("crawl_id").orderBy("page")
     marked = fetched.select(
         "crawl_id",
@@ -130,7 +131,7 @@ def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
 def kept_pages(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     """(crawl_id, page, fetch_id) of every page a crawl keeps; failed crawls keep none."""
     ends = walk(pages, limit).where(F.col("outcome") != "failed")
-    fetched = latest_fetch(pages.where(F.col("page").between(1, limit)))
+    fetched = latest_fetch(pages.where(F.col("page").between(1, limit))).where(F.col("status") == 200)
     return fetched.join(ends, "crawl_id").where(F.col("page") < F.col("stop_page")).select(
         "crawl_id", "page", "fetch_id"
     )
@@ -153,27 +154,23 @@ def crawl_cutoff(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame
 
 
 def may_hold_card(html: Column, card) -> Column:
-    """JVM-side test that a page can hold a card: every class the card selector requires occurs in it.
+    """JVM-side test that a page can hold a card: the card's tag occurs in it, in any case.
 
-    Pages failing it never travel to the Python parser.
+    Pages failing it never travel to the Python parser.  Classes are not tested, as
+    entities can spell them differently in the text.
     """
-    cond = html.isNotNull()
-    for c in card.steps[-1][1].classes:
-        cond = cond & (F.instr(html, c) > 0)
-    return cond
+    tag = card.steps[-1][1].tag
+    return html.isNotNull() if tag is None else html.isNotNull() & html.rlike(f"(?i)<{re.escape(tag)}")
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread page rows over the cluster's cores when the scan yields fewer tasks than cores.
+def spread(pages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal page rows out over ``tasks`` tasks, if given; by default pages are parsed where they are read.
 
-    Parsing is CPU-bound, so a fetch log stored in a few large row groups would
-    otherwise parse on a handful of cores.  A scan that already has enough
-    tasks, as any large table has, is left alone and no HTML is shuffled.
+    Parsing is CPU-bound, so a caller with a small fetch log in a few large row
+    groups can ask for more tasks at the price of shuffling the HTML.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
+    return pages.repartition(tasks) if tasks else pages
+
 
 _CARD_KEYS = [("fetch_id", LongType()), ("crawl_id", LongType()), ("page", IntegerType())]
 

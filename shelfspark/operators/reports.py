@@ -80,9 +80,9 @@ def band_summary(cur: DataFrame) -> DataFrame:
 
 
 def value_score(rating: Column, price: Column) -> Column:
-    """rating / price rounded half up to 3 places, computed on exact decimals."""
-    exact = rating.cast("decimal(10,0)") / price.cast("decimal(30,10)")
-    return F.round(exact, 3).cast("double")
+    """rating / price rounded half up to 3 places, on exact decimals; prices too large for them use doubles."""
+    exact = F.try_divide(rating.cast("decimal(10,0)"), price.try_cast("decimal(30,10)"))
+    return F.coalesce(F.round(exact, 3).cast("double"), F.round(F.try_divide(rating.cast("double"), price), 3))
 
 
 def best_value(cur: DataFrame, k: int = 15) -> DataFrame:
@@ -157,12 +157,11 @@ def price_rating_correlation(cur: DataFrame) -> DataFrame:
     )
     agg = pairs.agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.corr("x", "y").alias("r"),
-        F.var_samp("x").alias("vx"),
-        F.var_samp("y").alias("vy"),
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("r"),
     )
-    r = F.when((F.col("n_pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("r"))
-    return agg.select("n_pairs", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("pearson_r"))
+    # Rounding can push a perfect correlation past 1; least and greatest would turn NULL into a number.
+    clamped = F.when(F.col("r").isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r"))))
+    return agg.select("n_pairs", clamped.alias("pearson_r"))
 
 
 def curated_run_counts(cur: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfspark import storage
+from shelfspark.functions.json_lines import READ_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -145,9 +146,11 @@ def evolve_schema(spark: SparkSession, database: str, table: str, location: str)
         part_cols = [c.name for c in cols if c.isPartition]
         ddl = ", ".join(f"{_quote(c.name)} {retyped.get(c.name, c.dataType)}" for c in data_cols + [c for c in cols if c.isPartition])
         fmt = _provider_of(spark, name)
+        options = ", ".join(f"{_literal(k)} {_literal(v)}" for k, v in READ_OPTIONS.items()) if fmt.lower() == "json" else ""
+        options = options and f"OPTIONS ({options})"
         spark.sql(f"DROP TABLE {name}")
         parts = f"PARTITIONED BY ({', '.join(_quote(p) for p in part_cols)})" if part_cols else ""
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} {parts} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} {options} {parts} LOCATION {_literal(location)}")
     if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
         spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")

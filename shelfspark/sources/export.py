@@ -22,6 +22,8 @@ def export_result(result: DataFrame, location: str) -> str:
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("quote", '"')
         .option("escape", '"')
         .csv(location)
@@ -38,6 +40,8 @@ def read_export(spark: SparkSession, location: str, schema) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        # An empty field is NULL and a quoted empty one is empty text; naming any other null text keeps them apart.
+        .option("nullValue", "\x01")
         .csv(location)
     )
 

@@ -96,7 +96,7 @@ def test_price_changes_match_brute_force(raw, raw_rows):
 @pytest.mark.parametrize("parts", [1, 3, 17])
 def test_price_changes_independent_of_partition_count(raw, parts):
     a = sorted(map(tuple, history.price_changes(raw).collect()))
-    assert sorted(map(tuple, history.price_changes(raw, parts).collect())) == a
+    assert sorted(map(tuple, history.price_changes(raw.repartition(parts)).collect())) == a
 
 
 def test_latest_listing_matches_brute_force(raw, raw_rows):
@@ -187,7 +187,7 @@ def test_stock_changes_match_brute_force(raw, raw_rows):
         (r.detail_url, r.changed_at.replace(tzinfo=timezone.utc), r.in_stock) for r in history.stock_changes(raw).collect()
     )
     assert got == sorted(want)
-    assert sorted(map(tuple, history.stock_changes(raw, 5).collect())) == sorted(map(tuple, history.stock_changes(raw).collect()))
+    assert sorted(map(tuple, history.stock_changes(raw.repartition(5)).collect())) == sorted(map(tuple, history.stock_changes(raw).collect()))
 
 
 def test_hot_book_within_one_hour_spans_partitions(spark):
@@ -203,6 +203,6 @@ def test_hot_book_within_one_hour_spans_partitions(spark):
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     got = sorted(
         (r.detail_url, r.changed_at.replace(tzinfo=timezone.utc), r.old_price, r.new_price)
-        for r in history.price_changes(raw, 6).collect()
+        for r in history.price_changes(raw.repartition(6)).collect()
     )
     assert got == brute_changes(rows)
