@@ -187,7 +187,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     pieces = rows.mapInArrow(_cut, "anchor bigint, whole bigint, doc_id bigint, copy bigint, start int, count int, again boolean")
     # Known repeats need no comparison; they travel under a key of their own.
     key = F.when(F.col("again"), F.xxhash64("doc_id", "copy", "start")).otherwise(F.col("anchor"))
-    pieces = pieces.withColumn("key", key)
+    pieces = pieces.select(key.alias("key"), F.when(~F.col("again"), F.col("whole")).alias("whole"), "doc_id", "copy", "start", "count", "again")
     at = F.struct("doc_id", "copy", "start")
     same, anchor = Window.partitionBy("key", "again", "whole"), Window.partitionBy("key", "again")
     judged = pieces.withColumns({
@@ -196,7 +196,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     })
     marked = judged.where("repeats or contested").groupBy("doc_id", "copy").agg(
         F.collect_set(F.when(F.col("repeats"), F.struct("start", "count"))).alias("runs"),
-        F.collect_set(F.when(~F.col("repeats"), F.struct("anchor", "start", "count"))).alias("contested"),
+        F.collect_set(F.when(~F.col("repeats"), F.struct(F.col("key").alias("anchor"), "start", "count"))).alias("contested"),
     )
     marked = saved(marked)
     contested = marked.where(F.size("contested") > 0).select("doc_id", "copy", "contested")
