@@ -25,14 +25,14 @@ def json_kind(line: Column, key: str) -> Column:
 
 
 def line_facts(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with is_object, keys and whether rating or page is a JSON string."""
-    body = lines.where(~is_blank(F.col("line")))
+    """Lines with blank, is_object, keys and whether rating or page is a JSON string."""
     obj = is_json_object(F.col("line"))
     drift = (json_kind(F.col("line"), "rating") == "STRING") | (json_kind(F.col("line"), "page") == "STRING")
-    return body.select(
+    return lines.select(
         "source_file",
         "line_no",
         "line",
+        F.coalesce(is_blank(F.col("line")), F.lit(True)).alias("blank"),
         obj.alias("is_object"),
         F.when(obj, F.json_object_keys("line")).alias("keys"),
         F.when(obj, F.coalesce(drift, F.lit(False))).alias("drift"),
@@ -52,8 +52,8 @@ def schema_drift_report(lines: DataFrame, declared: list[str] = RECORD_FIELDS) -
         for i, k in enumerate(declared)
     ]
     per_file = facts.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~F.col("is_object")).alias("n_broken"),
+        F.count_if(~F.col("blank")).alias("n_lines"),
+        F.count_if(~F.col("blank") & ~F.col("is_object")).alias("n_broken"),
         F.count_if(F.col("drift")).alias("n_drift"),
         *missing_counts,
     )
@@ -80,7 +80,7 @@ def schema_drift_report(lines: DataFrame, declared: list[str] = RECORD_FIELDS) -
 def broken_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object, unchanged."""
     facts = line_facts(lines)
-    return facts.where(~F.col("is_object")).select("source_file", "line_no", "line")
+    return facts.where(~F.col("blank") & ~F.col("is_object")).select("source_file", "line_no", "line")
 
 
 def quarantine_broken_lines(lines: DataFrame, location: str) -> DataFrame:

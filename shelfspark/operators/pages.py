@@ -78,13 +78,14 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True) -> DataFrame:
     """How each crawl's page walk 1, 2, ... limit ends.
 
     Output per crawl_id: stop_page (first error page, first page missing from
     the log, or limit + 1), stop_status (the error status, else NULL), outcome
     ('not_found', 'failed', 'missing', 'limit') and pages_kept.  A crawl's
-    window spans at most ``limit`` rows.
+    window spans at most ``limit`` rows.  With ``stop_at_gap`` off, page numbers
+    missing from the log are passed over and only an error page ends the walk.
     """
     crawls = pages.select("crawl_id").distinct()
     fetched = latest_fetch(pages.where(F.col("page").between(1, limit)))
@@ -107,7 +108,7 @@ def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
         "crawl_id",
         F.col("err.page").alias("err_page"),
         F.col("err.status").alias("err_status"),
-        F.coalesce(gap, F.when(F.col("last_page").isNull(), F.lit(1))).alias("gap_page"),
+        (F.coalesce(gap, F.when(F.col("last_page").isNull(), F.lit(1))) if stop_at_gap else F.lit(None).cast("int")).alias("gap_page"),
     )
     err_first = F.col("err_page").isNotNull() & (F.col("gap_page").isNull() | (F.col("err_page") < F.col("gap_page")))
     stop_page = (
@@ -128,19 +129,19 @@ def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+def kept_pages(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True) -> DataFrame:
     """(crawl_id, page, fetch_id) of every page a crawl keeps; failed crawls keep none."""
-    ends = walk(pages, limit).where(F.col("outcome") != "failed")
+    ends = walk(pages, limit, stop_at_gap).where(F.col("outcome") != "failed")
     fetched = latest_fetch(pages.where(F.col("page").between(1, limit))).where(F.col("status") == 200)
     return fetched.join(ends, "crawl_id").where(F.col("page") < F.col("stop_page")).select(
         "crawl_id", "page", "fetch_id"
     )
 
 
-def failed_crawls(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+def failed_crawls(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True) -> DataFrame:
     """Crawls whose walk stopped at an error other than 404, with that page and status."""
     return (
-        walk(pages, limit)
+        walk(pages, limit, stop_at_gap)
         .where(F.col("outcome") == "failed")
         .select("crawl_id", F.col("stop_page").alias("page"), F.col("stop_status").alias("status"))
     )

@@ -41,18 +41,21 @@ def crawl_records(
     limit: int = DEFAULT_PAGE_LIMIT,
     scraped_at: datetime | None = None,
     base_url: str = DEFAULT_BASE_URL,
+    stop_at_gap: bool = False,
 ) -> DataFrame:
     """The listing records a crawl yields: cards of its kept pages, stamped with one UTC time.
 
-    Raises ``CrawlFailed`` for a single crawl that stopped at an error other than 404.
-    Failed crawls contribute nothing when all crawls are taken together.
+    A crawl keeps its pages before the first error status; with ``stop_at_gap``
+    a page number missing from the log ends it too.  Raises ``CrawlFailed`` for a
+    single crawl that stopped at an error other than 404.  Failed crawls contribute
+    nothing when all crawls are taken together.
     """
     rows = crawl_pages(pages, crawl_id, limit)
     if crawl_id is not None:
-        failure = failed_crawls(rows, limit).first()
+        failure = failed_crawls(rows, limit, stop_at_gap).first()
         if failure is not None:
             raise CrawlFailed(failure.crawl_id, failure.page, failure.status)
-    kept = kept_pages(rows, limit)
+    kept = kept_pages(rows, limit, stop_at_gap)
     stamp = utc_text(scraped_at or now_utc())
     return cards_of(rows, kept, base_url).select(
         "crawl_id",
@@ -77,23 +80,29 @@ def ingest_catalogue(
 ) -> str:
     """Extract a crawl's cards and append them as NDJSON under the upload date; return the location.
 
-    The failure check runs before anything is written.  Cards per page and in
-    total are logged.
+    The failure check runs before anything is written.  For one crawl, cards per
+    page and in total are logged; for all crawls only their total, as
+    ``page_counts`` gives the rest as a table.
     """
     t = upload_time or now_utc()
     # Kept in executor memory (spilling to disk) so the cards are extracted
     # once for both the write and the per-page report; lost blocks are
     # recomputed from the pages.
     records = crawl_records(pages, crawl_id, limit, t, base_url).persist(StorageLevel.MEMORY_AND_DISK)
-    target = write_raw(records.select(RECORD_FIELDS), raw_location, t)
-    counts = count_cards(kept_pages(crawl_pages(pages, crawl_id, limit), limit), records)
-    for r in counts.orderBy("crawl_id", F.col("page").asc_nulls_last()).collect():
-        if r.page is None:
-            log.info("crawl %s: %s cards in total landed at %s", r.crawl_id, r.n_cards, target)
-        else:
-            log.info("crawl %s page %s: %s cards", r.crawl_id, r.page, r.n_cards)
-    records.unpersist()
-    return target
+    try:
+        target = write_raw(records.select(RECORD_FIELDS), raw_location, t)
+        if crawl_id is None:
+            log.info("%s cards landed at %s", records.count(), target)
+            return target
+        counts = count_cards(kept_pages(crawl_pages(pages, crawl_id, limit), limit, stop_at_gap=False), records)
+        for r in counts.orderBy(F.col("page").asc_nulls_last()).collect():
+            if r.page is None:
+                log.info("crawl %s: %s cards in total landed at %s", r.crawl_id, r.n_cards, target)
+            else:
+                log.info("crawl %s page %s: %s cards", r.crawl_id, r.page, r.n_cards)
+        return target
+    finally:
+        records.unpersist()
 
 
 def dry_run_preview(
@@ -117,15 +126,26 @@ def dry_run_preview(
 # Table-level queries.
 
 
+def first_crawl(pages: DataFrame) -> int | None:
+    """The lowest crawl id in the log, which single-crawl jobs take when none is named."""
+    return pages.agg(F.min("crawl_id")).first()[0]
+
+
 def query_ingest_catalogue(spark: SparkSession, root: str, crawl_id: int | None = None) -> DataFrame:
-    """Land every crawl that did not fail (or one crawl) at a new raw location and read the rows back."""
+    """Land one crawl (by default the first) at a new raw location and read the rows back."""
+    pages = tables.catalogue_pages(spark, root)
+    location = storage.new_location(spark, "raw/books")
+    ingest_catalogue(pages, location, first_crawl(pages) if crawl_id is None else crawl_id)
+    return scan_raw(spark, location)
+
+
+def query_ingest_all_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Land every crawl that did not fail at a new raw location and read the rows back."""
     location = storage.new_location(spark, "raw/books")
-    target = ingest_catalogue(tables.catalogue_pages(spark, root), location, crawl_id)
-    return scan_raw(spark, location).where(F.lit(bool(target)))
+    ingest_catalogue(tables.catalogue_pages(spark, root), location)
+    return scan_raw(spark, location)
 
 
 def query_dry_run_preview(spark: SparkSession, root: str, crawl_id: int | None = None) -> DataFrame:
     pages = tables.catalogue_pages(spark, root)
-    if crawl_id is None:
-        crawl_id = pages.agg(F.min("crawl_id")).first()[0]
-    return dry_run_preview(pages, crawl_id)
+    return dry_run_preview(pages, first_crawl(pages) if crawl_id is None else crawl_id)

@@ -11,7 +11,7 @@ from shelfspark import storage, tables
 from shelfspark.operators.curate import curate_frame
 from shelfspark.operators.pages import DEFAULT_PAGE_LIMIT
 from shelfspark.operators.reports import band_summary
-from shelfspark.plans.ingest import crawl_records, ingest_catalogue
+from shelfspark.plans.ingest import crawl_records, first_crawl, ingest_catalogue
 from shelfspark.schemas import BAND_PARTITION, CURATED_SCHEMA, DATE_PARTITIONS, RAW_SCHEMA, RECORD_FIELDS
 from shelfspark.sources.catalog import register_table, scan_table
 from shelfspark.streaming.curate import curate_incremental
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def pages_to_band_summary(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     """Cut off every crawl, extract its cards, curate them in memory and summarise per band."""
-    records = crawl_records(pages, None, limit).select(RECORD_FIELDS)
+    records = crawl_records(pages, None, limit, stop_at_gap=True).select(RECORD_FIELDS)
     return band_summary(curate_frame(records))
 
 
@@ -64,10 +64,21 @@ def query_pages_to_band_summary(spark: SparkSession, root: str, limit: int = DEF
 
 
 def query_run_catalogue_workflow(spark: SparkSession, root: str, crawl_id: int | None = None) -> DataFrame:
+    """Run the flow for one crawl (by default the first) at new locations."""
+    pages = tables.catalogue_pages(spark, root)
+    return _workflow_at_new_location(spark, pages, first_crawl(pages) if crawl_id is None else crawl_id)
+
+
+def query_run_workflow_over_all_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Run the flow once for every crawl that did not fail, at new locations."""
+    return _workflow_at_new_location(spark, tables.catalogue_pages(spark, root), None)
+
+
+def _workflow_at_new_location(spark: SparkSession, pages: DataFrame, crawl_id: int | None) -> DataFrame:
     base = storage.new_location(spark, "workflow")
     return run_catalogue_workflow(
         spark,
-        tables.catalogue_pages(spark, root),
+        pages,
         crawl_id,
         f"{base}/raw/books",
         f"{base}/curated/books",

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark import storage
 from shelfspark.functions.json_lines import READ_OPTIONS
+from shelfspark.sources.raw import discovered_columns
 
 log = logging.getLogger(__name__)
 
@@ -96,13 +97,11 @@ def schema_changes(spark: SparkSession, database: str, table: str, location: str
     (both, with different types; int and bigint count as the same) or
     'missing' (registered, in no file).  Names compare exactly.
     """
-    from shelfspark.sources.raw import infer_raw_schema, spark_type_name
-
     registered = spark.table(table_name(database, table))
     parts = {c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition}
     old = {f.name: f.dataType.simpleString() for f in registered.schema.fields if f.name not in parts}
-    data, _ = infer_raw_schema(spark, location)
-    new = {f.name: spark_type_name(f.dataType) for f in data.fields}
+    found = discovered_columns(spark, location).where("not is_partition").orderBy("column_name").collect()
+    new = {r.column_name: r.data_type for r in found}
     rows = []
     for name, t in new.items():
         if name not in old:

@@ -237,3 +237,36 @@ def test_pages_stored_as_files(spark, scratch):
     assert sorted(r.page for r in fetched.collect()) == [1, 2, 3]
     got = sorted((r.crawl_id, r.page, r.card_no, r.title) for r in pages.extract_listings(fetched, B).collect())
     assert got == [(5, 1, 1, "Salt & Stone"), (5, 1, 2, "Salt & Stone"), (5, 2, 1, "Salt & Stone")]
+
+
+def test_ingest_passes_over_missing_pages(spark, scratch):
+    from shelfspark.operators.pages import CrawlFailed
+    from shelfspark.plans.ingest import crawl_records
+
+    rows = [(1, 9, 1, f"{B}/page-1.html", 200, T0, CARD), (2, 9, 3, f"{B}/page-3.html", 500, T0, None)]
+    rows += [(3, 8, 1, f"{B}/page-1.html", 200, T0, CARD), (4, 8, 3, f"{B}/page-3.html", 200, T0, CARD), (5, 8, 4, f"{B}/page-4.html", 404, T0, None)]
+    df = spark.createDataFrame(rows, PAGES_SCHEMA)
+    with pytest.raises(CrawlFailed):
+        crawl_records(df, 9)
+    assert sorted(r.page for r in crawl_records(df, 8).collect()) == [1, 3]
+    assert sorted((r.crawl_id, r.page) for r in crawl_records(df).collect()) == [(8, 1), (8, 3)]
+    assert sorted((r.crawl_id, r.page) for r in crawl_records(df, stop_at_gap=True).collect()) == [(8, 1), (9, 1)]
+
+
+def test_workflow_runs_again_and_stops_at_a_failed_crawl(spark, scratch):
+    from shelfspark.operators.pages import CrawlFailed
+    from shelfspark.plans.workflow import run_catalogue_workflow
+
+    rows = [(1, 8, 1, f"{B}/page-1.html", 200, T0, CARD * 2), (2, 8, 2, f"{B}/page-2.html", 404, T0, None)]
+    rows += [(3, 9, 1, f"{B}/page-1.html", 200, T0, CARD), (4, 9, 2, f"{B}/page-2.html", 500, T0, None)]
+    df = spark.createDataFrame(rows, PAGES_SCHEMA)
+
+    def run(crawl_id):
+        return run_catalogue_workflow(spark, df, crawl_id, f"{scratch}/raw", f"{scratch}/curated", f"{scratch}/checkpoint", database="workflow_test")
+
+    first = run(8).collect()
+    assert [(r.title, r.source_page) for r in first] == [("Salt & Stone", 1)] * 2
+    with pytest.raises(CrawlFailed):
+        run(9)
+    assert spark.table("workflow_test.curated_books").count() == 2
+    assert run(8).count() == 4

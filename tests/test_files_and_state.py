@@ -84,6 +84,18 @@ def test_scan_raw_tolerates_broken_lines_and_drift(spark, scratch):
     assert {r.title for r in kept} == {"Café & Crème", "S"}
 
 
+def test_discovery_takes_columns_from_json_objects_only(spark, scratch):
+    day = "year=2024/month=01/day=05"
+    write_text(f"{scratch}/raw/{day}/a.json", ['{"n": 1, "x": 4.0, "t": true, "N": "a", "void": null}', '[{"in_array": 1}]', '{"trailing": 1} junk', ""])
+    write_text(f"{scratch}/raw/{day}/b.json", ['{"n": 12345678901234567890123, "x": 2, "t": false, "mixed": 1}', '{"mixed": true, "o": {"k": 1}, "twice": 1, "twice": 2}'])
+    found = {r.column_name: (r.data_type, r.is_partition) for r in discovered_columns(spark, f"{scratch}/raw").collect()}
+    assert found == {
+        "n": ("bigint", False), "x": ("double", False), "t": ("boolean", False), "N": ("string", False), "void": ("string", False),
+        "mixed": ("string", False), "o": ("string", False), "twice": ("bigint", False),
+        "year": ("string", True), "month": ("string", True), "day": ("string", True),
+    }
+
+
 def test_discover_and_evolve_schema(spark, scratch):
     root = f"{scratch}/raw"
     write_text(f"{root}/year=2024/month=01/day=01/a.json", [GOOD])

@@ -12,9 +12,9 @@ from shelfspark.schemas import LANDED_LINES_SCHEMA, RECORD_FIELDS
 def brute_report(rows):
     files = {}
     for f, _, line in rows:
+        d = files.setdefault(f, {"n": 0, "broken": 0, "drift": 0, "extra": set(), "missing": set()})
         if not line.strip():
             continue
-        d = files.setdefault(f, {"n": 0, "broken": 0, "drift": 0, "extra": set(), "missing": set()})
         d["n"] += 1
         try:
             v = json.loads(line)
@@ -75,11 +75,13 @@ def test_made_up_lines(spark):
         ("d.json", 2, "line one"),
         ("e.json", 1, "line one"),
         ("e.json", 2, "line two"),
+        ("f.json", 1, " \t"),
     ]
     df = spark.createDataFrame(rows, LANDED_LINES_SCHEMA)
     report = {r.source_file: tuple(r)[1:] for r in landed.schema_drift_report(df).collect()}
     assert report["a.json"] == (4, 3, 1, ["Price_Raw", "stock_count"], ["availability", "detail_url", "price_raw", "scraped_at"])
     assert report["b.json"] == (1, 0, 0, [], [])
+    assert report["f.json"] == (0, 0, 0, [], [])
     dups = sorted(map(tuple, landed.landed_duplicate_files(df).collect()))
     assert dups == [("b.json", "c.json", 1), ("c.json", "b.json", 1)]
     broken = sorted((r.source_file, r.line_no) for r in landed.broken_lines(df).collect())
