@@ -15,6 +15,7 @@ from shelfspark.tables import read_table
 
 # Rows of text turned into Python objects at a time, which bounds a worker's memory.
 ROWS_AT_ONCE = 256
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -81,6 +82,15 @@ def fold(key: str, of: int) -> F.Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows written to the cluster's shared checkpoint folder and read back, with their lineage cut."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    """The rows written to the cluster's shared checkpoint folder and read back, with their lineage cut.
+
+    Nothing reads the shuffles behind them again, so Spark frees their disk as soon as the rows are written.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, as Spark reads the setting when one is made
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
