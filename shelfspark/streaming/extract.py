@@ -5,7 +5,7 @@ extraction is append-only and the choice of fetch happens on read: every
 micro-batch appends the fetch headers and the cards of its status-200 fetches
 to two batch logs, and the result keeps the cards of each page's winning fetch
 (latest fetched_at, then highest fetch_id).  A later fetch therefore replaces
-an earlier one's cards, and a replayed batch overwrites its own log partition.
+an earlier one's cards, and rows that a replayed batch appends again are left out on read.
 """
 
 from __future__ import annotations
