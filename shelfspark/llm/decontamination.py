@@ -7,6 +7,10 @@ they leave of a term is projected at random into further dimensions. Windows of
 candidate counts as a leak if the longest common subsequence of words covers most of the item and
 the item's closing part, where the answer stands, is there too.
 
+Vectors this short are noisy, so a second search goes by the words themselves. A stretch of text that
+holds most of an item's words holds a known number of its rarest ones, whichever words are missing;
+every stretch with that many is compared too, so that no leak is lost to the noise.
+
 The decomposition needs one pass over the corpus: every passage is added, with a random sign, to one
 of a few rows, and the singular vectors of these rows, weighted by inverse document frequency, stand
 for those of all passages. Terms are hashed, so what tasks send and receive has a fixed size.
@@ -42,6 +46,7 @@ ANSWER = 0.5  # share of the closing quarter's words that must be found
 STEP = 5  # words; windows begin and end at whole steps
 SEGMENT = 20_000  # words handled at once, in whole steps
 ITEMS_AT_ONCE = 2_000
+KEY_BITS = 20  # of a word's hash, looked up before the whole hash
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -150,7 +155,90 @@ def prepared(items: list[tuple[int, str]], terms: np.ndarray) -> list[tuple[int,
     return [(window, np.stack([i.vector for i in found], axis=1), found) for window, found in sorted(groups.items())]
 
 
-def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list) -> dict[tuple[int, int], tuple]:
+class RareWords:
+    """Finds every stretch of text that may hold COMMON of an item's words, by the item's rarest words.
+
+    A stretch is half as long again as the item. It may lack only a certain number of the item's words,
+    so of any larger number of them it holds at least the difference.
+    """
+
+    def __init__(self, groups: list, terms: np.ndarray):
+        self.items = [item for _, _, items in groups for item in items]
+        rarity = np.linalg.norm(terms, axis=1)  # weighted by inverse document frequency
+        self.needed, keys, owners = np.ones(len(self.items), int), [], []
+        for k, item in enumerate(self.items):
+            n = len(item.words)
+            missing = next(m for m in range(n, -1, -1) if (n - m) / n >= COMMON)
+            self.needed[k] = min(n - missing, max(1, n // 4))
+            hashes = HashedTexts([b" ".join(item.words).decode("utf-8", "surrogatepass")]).hashes
+            rarest = np.argsort(-rarity[terms_of(hashes)], kind="stable")[: missing + self.needed[k]]
+            own = np.unique(hashes[rarest])
+            keys.append(own)
+            owners.append(np.full(len(own), k))
+        keys, owners = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((keys, np.uint64), (owners, int)))
+        order = np.argsort(keys, kind="stable")
+        self.owners = owners[order]
+        self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
+        self.maybe = np.zeros(1 << KEY_BITS, bool)
+        self.maybe[self.keys >> np.uint64(64 - KEY_BITS)] = True
+        self.reach = np.array([len(item.words) * 3 // 2 for item in self.items], int)
+
+    def stretches(self, hashed: HashedTexts) -> Iterator[tuple[int, int, int, int]]:
+        """(text, index of the item, first start, last start) of the stretches to compare, in words of all texts."""
+        at = np.flatnonzero(self.maybe[hashed.hashes >> np.uint64(64 - KEY_BITS)])
+        key = np.searchsorted(self.keys, hashed.hashes[at])
+        same = self.keys[np.minimum(key, len(self.keys) - 1)] == hashed.hashes[at] if len(at) else np.zeros(0, bool)
+        at, key = at[same], key[same]
+        count = self.count[key]
+        owner = self.owners[np.repeat(self.first[key] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        at = np.repeat(at, count)
+        order = np.lexsort((at, owner))
+        at, owner = at[order], owner[order]
+        text = np.searchsorted(hashed.first, at, "right") - 1
+        last = np.arange(len(at)) + self.needed[owner] - 1
+        inside = np.minimum(last, len(at) - 1)
+        full = np.flatnonzero((last < len(at)) & (owner[inside] == owner) & (text[inside] == text) & (at[inside] - at < self.reach[owner]))
+        begin, end = np.maximum(at[last[full]] - self.reach[owner[full]] + 1, hashed.first[text[full]]), at[full]
+        found: list[int] | None = None
+        for t, k, low, high in zip(text[full].tolist(), owner[full].tolist(), begin.tolist(), end.tolist(), strict=True):
+            if found and found[:2] == [t, k] and low <= found[3] + 1:
+                found[3] = high
+                continue
+            if found:
+                yield tuple(found)
+            found = [t, k, low, high]
+        if found:
+            yield tuple(found)
+
+
+def is_leak(common: float, answer: float) -> bool:
+    return common >= VERBATIM or (common >= COMMON and answer >= ANSWER)
+
+
+def leaks_by_words(hashed: HashedTexts, terms: np.ndarray, rare: RareWords, known: dict[tuple[int, int], tuple]) -> dict[tuple[int, int], tuple]:
+    """Like ``leaks_in``, for the leaks that ``known`` lacks."""
+    best: dict[tuple[int, int], tuple] = {}
+    for text, k, low, high in rare.stretches(hashed):
+        item, reach = rare.items[k], int(rare.reach[k])
+        key = (text, item.item_id)
+        if key in known:
+            continue
+        begin, end = int(hashed.first[text]), int(hashed.first[text + 1])
+        words = hashed.words(low, min(end, high + reach))
+        for start in range(low, high + 1):
+            # A stretch that begins with another word holds no more than the next one.
+            if words[start - low] not in item.places:
+                continue
+            common, answer = item.common(words[start - low : start - low + reach])
+            if is_leak(common, answer) and common > best.get(key, (0.0,))[0]:
+                vector = terms[terms_of(hashed.hashes[start : min(end, start + len(item.words))])].sum(axis=0)
+                best[key] = (common, float(vector @ item.vector / max(float(np.linalg.norm(vector)), 1e-12)), start - begin)
+                if common == 1:
+                    break
+    return best
+
+
+def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list, rare: RareWords) -> dict[tuple[int, int], tuple]:
     """Best (common, cosine, first word) of each (position in ``texts``, item) found.
 
     All texts lie in one row, each padded to whole steps with terms that count nothing; a window may
@@ -189,10 +277,10 @@ def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list) -> dict[t
                         continue
                     first = int(hashed.first[text])
                     common, answer = items[k].common(hashed.words(first + low, first + high))
-                    if common >= VERBATIM or (common >= COMMON and answer >= ANSWER):
+                    if is_leak(common, answer):
                         key = (text, items[k].item_id)
                         best[key] = max(best.get(key, (0.0,)), (common, float(cosines[at, k]), max(0, word)))
-    return best
+    return best | leaks_by_words(hashed, terms, rare, best)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
@@ -214,9 +302,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, terms: np.ndarray | N
 
         def make(sent=sent):
             groups = prepared(sent.value, terms.value)
+            rare = RareWords(groups, terms.value)
 
             def each(rows):
-                out = [(rows["doc_id"][row], item, *found) for (row, item), found in sorted(leaks_in(rows["text"], terms.value, groups).items())]
+                out = [(rows["doc_id"][row], item, *found) for (row, item), found in sorted(leaks_in(rows["text"], terms.value, groups, rare).items())]
                 return {name: [row[k] for row in out] for k, name in enumerate(("doc_id", "item_id", "common", "cosine", "first_word"))}
 
             return each

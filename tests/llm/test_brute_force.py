@@ -146,6 +146,30 @@ def test_benchmark_leaks(spark, prose):
     assert not {d for d, _ in found} - {*range(30), *range(40, 70)}
 
 
+def test_benchmark_search_loses_no_leak(spark):
+    """Items made up for the test, of all lengths and with 60 to 100% of their words kept, against the checks run on every stretch of its text."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(3))
+    items = [(i, " ".join(word() for _ in range(3 + i % 53))) for i in range(200)]
+    texts = []
+    for i, text in items:
+        words = text.split()
+        left = sorted(rng.sample(range(len(words)), -(-len(words) * (6 + i % 5) // 10)))
+        texts.append(" ".join([*(word() for _ in range(40 + i % 7)), *(words[k] for k in left), *(word() for _ in range(60))]))
+    terms = np.random.default_rng(1).standard_normal((decontamination.TERMS, 48)).astype(np.float32)
+    groups = decontamination.prepared(items, terms)
+    want = set()
+    for window, _, found in groups:
+        for item in found:
+            words = texts[item.item_id].encode().split()
+            shares = (item.common(words[at : at + 2 * window]) for at in range(len(words)))
+            if any(common >= 0.9 or (common >= 0.6 and answer >= 0.5) for common, answer in shares):
+                want.add((item.item_id, item.item_id))
+    assert len(want) > 150
+    docs, benchmark = (spark.createDataFrame(rows, schema) for rows, schema in ((list(enumerate(texts)), "doc_id bigint, text string"), (items, "item_id bigint, text string")))
+    assert want <= {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark, terms).collect()}
+
+
 def test_neighbours_recall(spark):
     x = np.random.default_rng(4).standard_normal((1500, 16)).astype(np.float32)
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
