@@ -92,41 +92,97 @@ class Bins:
         self.change(at, [], [item])
 
 
-def pack(lengths: list[int], size: int, partners: int = 64) -> list[list[int]]:
+class Exchanges:
+    """The pieces of all underfull sequences, by the sequence's free space and the piece's length."""
+
+    def __init__(self, bins: Bins):
+        self.bins = bins
+        self.holders: dict[int, dict[int, set[int]]] = {}
+        self.held: dict[int, int] = {}  # bit n of held[f] is set if a sequence with f places free has a piece of length n
+        for at in range(len(bins.free)):
+            self.enter(at)
+
+    def enter(self, at: int) -> None:
+        if free := self.bins.free[at]:
+            lengths = self.holders.setdefault(free, {})
+            for n in {x[0] for x in self.bins.items[at]}:
+                lengths.setdefault(n, set()).add(at)
+                self.held[free] = self.held.get(free, 0) | 1 << n
+
+    def leave(self, at: int) -> None:
+        if free := self.bins.free[at]:
+            for n in {x[0] for x in self.bins.items[at]}:
+                same = self.holders[free][n]
+                same.discard(at)
+                if not same:
+                    self.held[free] ^= 1 << n
+
+    def largest(self, given: int, most: int) -> tuple[int, int, int] | None:
+        """(sequence, length to give, length to get back) that moves most tokens into a sequence with at most ``most`` free.
+
+        Bits of ``given`` are the lengths that can be given.
+        """
+        met = 0
+        for more in range(min(most, max((f for f, held in self.held.items() if held and f <= most), default=0)), 0, -1):
+            met |= self.held.get(more, 0)
+            if back := (given >> more) & met:
+                n = back.bit_length() - 1
+                free = next(f for f in range(more, most + 1) if self.held.get(f, 0) >> n & 1)
+                return min(self.holders[free][n]), n + more, n
+        return None
+
+
+def pack(lengths: list[int], size: int) -> list[list[int]]:
     """Items of each sequence, by their positions in ``lengths``; no sequence exceeds ``size``."""
     bins = Bins(size)
     for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
         bins.add((lengths[i], i))
-    underfull = sorted((at for at, free in enumerate(bins.free) if free), key=lambda at: (-bins.free[at], at))
-    for at in underfull:
-        while bins.items[at] and _improve(bins, at, [x for x in underfull[:partners] if x != at and bins.items[x]]):
-            pass
+    exchanges, better = Exchanges(bins), True
+    while better:
+        better = False
+        for at in sorted((at for at, free in enumerate(bins.free) if free and bins.items[at]), key=lambda at: (-bins.free[at], at)):
+            while bins.items[at] and _improve(bins, exchanges, at):
+                better = True
     return [[i for _, i in items] for items in bins.items if items]
 
 
-def _improve(bins: Bins, at: int, others: list[int]) -> bool:
+def _improve(bins: Bins, exchanges: Exchanges, at: int) -> bool:
     """One change that drains sequence ``at`` into a fuller one, if there is any."""
     mine = bins.items[at]
     for x in reversed(mine):  # move a whole piece
         to = bins.tightest(x[0], but=at)
         if to is not None and bins.free[to] < bins.free[at] + x[0]:
-            bins.change(at, [x], [])
-            bins.change(to, [], [x])
+            _change(bins, exchanges, at, to, [x], [])
             return True
-    for to in others:
-        if bins.free[to] > bins.free[at]:
-            continue
-        theirs, room = bins.items[to], bins.free[to]
-        lots = [[x] for x in reversed(mine)] + [[x, y] for i, x in enumerate(mine[:40]) for y in mine[:i]]
-        for lot in lots:  # one or two pieces for a smaller one
-            total = sum(x[0] for x in lot)
-            k = bisect_left(theirs, (total - room, -1))
-            if k < len(theirs) and theirs[k][0] < total:
-                back = theirs[k]
-                bins.change(to, [back], lot)
-                bins.change(at, lot, [back])
-                return True
-    return False
+    by_length = {x[0]: x for x in mine}
+    single = sum(1 << n for n in by_length)
+    given = single
+    for n, x in by_length.items():  # two pieces, of equal length only where there are two
+        twice = mine[bisect_left(mine, (n, -1))] != x
+        given |= (single if twice else single ^ 1 << n) << n
+    exchanges.leave(at)
+    found = exchanges.largest(given, bins.free[at])
+    exchanges.enter(at)
+    if found is None:
+        return False
+    to, total, back = found
+    if total in by_length:
+        lot = [by_length[total]]
+    else:
+        n = next(n for n in by_length if total - n in by_length and (2 * n != total or mine[bisect_left(mine, (n, -1))] != by_length[n]))
+        lot = [by_length[n], by_length[total - n] if 2 * n != total else mine[bisect_left(mine, (n, -1))]]
+    theirs = bins.items[to]
+    _change(bins, exchanges, at, to, lot, [theirs[bisect_left(theirs, (back, -1))]])
+    return True
+
+
+def _change(bins: Bins, exchanges: Exchanges, at: int, to: int, lot: list, back: list) -> None:
+    exchanges.leave(at)
+    exchanges.leave(to)
+    bins.change(to, back, lot)
+    bins.change(at, lot, back)
+    exchanges.enter(at)
+    exchanges.enter(to)
 
 
 def packed(found: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:

@@ -117,6 +117,13 @@ def test_local_search_empties_sequences():
     assert len(found) <= -(-sum(lengths) // 100) + 1
 
 
+def test_exchanges_among_many_equal_sequences():
+    lengths = [2058] * 600 + [1044] * 600 + [1034] * 600 + [1004] * 1200  # fill 900 sequences exactly
+    found = packing.pack(lengths, 4096)
+    assert sorted(i for s in found for i in s) == list(range(3000)) and all(sum(lengths[i] for i in s) <= 4096 for s in found)
+    assert len(found) == 900
+
+
 def test_strict_personal_data():
     """Made-up strings around the strict patterns, against the patterns as they are usually written."""
     rng = random.Random(7)
