@@ -60,9 +60,13 @@ def nearest(links: DataFrame, key: str, most: int) -> DataFrame:
 
 
 def _squares(x: np.ndarray) -> np.ndarray:
-    """Squared distances between all vectors of each group; x has groups, vectors, components."""
+    """Squared distances between all vectors of each group; x has groups, vectors, components.
+
+    Summed in double precision, as near copies differ by less than single precision leaves of their norms.
+    """
+    x = x.astype(np.float64)
     norms = (x * x).sum(axis=-1)
-    return np.maximum(norms[..., :, None] + norms[..., None, :] - 2 * (x @ x.swapaxes(-1, -2)), 0)
+    return np.maximum(norms[..., :, None] + norms[..., None, :] - 2 * (x @ x.swapaxes(-1, -2)), 0).astype(np.float32)
 
 
 def first_links(nodes: DataFrame, count: int, links: int) -> DataFrame:
@@ -86,7 +90,8 @@ def first_links(nodes: DataFrame, count: int, links: int) -> DataFrame:
 
     leaves = saved(nodes.select("node", "vector").mapInArrow(cut, "tree int, leaf bigint, node bigint, vector array<float>"))
     sizes = leaves.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    dealt = leaves.join(sizes, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    # Dealt anew for each tree, so that links join the parts of a leaf that no plane cuts, such as near copies.
+    dealt = leaves.join(sizes, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("tree", "node"), "parts"))
     return dealt.groupBy("tree", "leaf", "part").applyInPandas(compare, "node bigint, other bigint, d float")
 
 
@@ -98,7 +103,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(lists.offsets.to_numpy())
             met = lists.flatten()
             ids, worst = met.field("other").to_numpy(), met.field("worst").to_numpy()
-            flat = np.frombuffer(b"".join(met.field("packed").to_pylist()), np.float16).astype(np.float32).reshape(len(ids), -1)
+            flat = np.frombuffer(b"".join(met.field("packed").to_pylist()), np.float32).reshape(len(ids), -1)
             row, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             x = np.zeros((len(sizes), sizes.max(), flat.shape[1]), np.float32)
             bound, name = np.full(x.shape[:2], -1.0, np.float32), np.full(x.shape[:2], -1)
@@ -111,15 +116,15 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"node": pa.array(name[g, a], pa.int64()), "other": pa.array(name[g, best[g, a, b]], pa.int64()), "d": pa.array(near[g, a, b], pa.float32())})
 
 
-def _half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = [np.array(v, np.float16).tobytes() for v in batch.column(1).to_pylist()]
+        packed = [np.array(v, np.float32).tobytes() for v in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_pydict({"node": batch.column(0), "packed": pa.array(packed, pa.binary())})
 
 
 def neighbour_graph(nodes: DataFrame, links: int = LINKS, rounds: int = ROUNDS) -> DataFrame:
     """(node, other, d): each node's nearest others found, d being the squared distance in single precision."""
-    packed = saved(nodes.select("node", "vector").mapInArrow(_half, "node bigint, packed binary"))
+    packed = saved(nodes.select("node", "vector").mapInArrow(_packed, "node bigint, packed binary"))
     graph = saved(nearest(first_links(nodes, nodes.count(), links), "node", links))
     total = None
     for _ in range(rounds):

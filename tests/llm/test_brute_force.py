@@ -191,6 +191,20 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 150
 
 
+def test_neighbours_among_near_copies(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal(32) / 32**0.5 + 0.0002 * rng.standard_normal((2000, 32))
+    x = x.astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).collect()
+    hits = 0
+    for q in range(0, 2000, 100):
+        d = np.linalg.norm(x.astype(float) - x[q], axis=1)
+        d[q] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(d)[:10].tolist()))
+    assert hits >= 0.9 * 200, hits
+
+
 @pytest.mark.parametrize("size", ["sf0.01"])
 def test_held_out_accuracy(spark, data_dir, size):
     root = f"{data_dir}/{size}"
