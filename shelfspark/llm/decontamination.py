@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.texts import documents, id_and_text, map_slices, slices
+from shelfspark.llm.texts import documents, id_and_text, map_slices, slices, without_ids
 from shelfspark.llm.word_hashes import HashedTexts
 from shelfspark.tables import read_table
 
@@ -317,8 +317,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, terms: np.ndarray | N
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with their columns unchanged. Rows without doc_id stay."""
-    leaked = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    return without_ids(docs, benchmark_leaks(docs, benchmark))
 
 
 def query_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

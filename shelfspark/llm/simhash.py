@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import connected_components
-from shelfspark.llm.texts import documents, id_and_text, map_slices, saved
+from shelfspark.llm.texts import documents, id_and_text, map_slices, saved, without_ids
 
 RADIUS = 3
 SHINGLE = 3
@@ -185,9 +185,7 @@ def one_per_class(docs: DataFrame) -> DataFrame:
 
     Rows without doc_id are kept, as nothing names them.
     """
-    dropped = near_duplicate_classes(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    kept = docs.join(dropped, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    return kept
+    return without_ids(docs, near_duplicate_classes(docs).where("doc_id != component_id"))
 
 
 def query_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

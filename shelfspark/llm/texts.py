@@ -27,6 +27,15 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
+def without_ids(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose doc_id isn't in ``found``, with their columns unchanged; rows without a doc_id stay.
+
+    Columns are named through their frames, so documents may have any other columns.
+    """
+    ids = found.select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(ids, docs["doc_id"] == ids["found_id"], "left_anti")
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     """The batches as dictionaries of Python lists, a bounded number of rows at a time."""
     for batch in batches:

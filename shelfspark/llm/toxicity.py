@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.texts import documents, fit_in_task, fold, id_and_text, map_slices, sampled
+from shelfspark.llm.texts import documents, fit_in_task, fold, id_and_text, map_slices, sampled, without_ids
 from shelfspark.tables import read_table
 
 BUCKETS = 1 << 20
@@ -121,8 +121,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Rows with a null doc_id are kept: nothing can be decided about them by id.
     """
-    rejected = toxicity_scores(docs, train(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    return without_ids(docs, toxicity_scores(docs, train(docs, labels)).where("predicted = 1"))
 
 
 def query_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,8 @@ def test_stages_keep_odd_documents_and_columns(spark, odd_documents, scratch):
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     odd_documents.write.parquet(f"{scratch}/documents.parquet")
+    # Names that the stages could use themselves.
+    odd_documents = odd_documents.withColumns({name: F.lit(7) for name in ("found_id", "component_id", "item_id", "predicted", "root")})
     docs = odd_documents
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, scratch)
