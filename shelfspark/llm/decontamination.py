@@ -45,14 +45,29 @@ VERBATIM = 0.9  # share above which no separate look at the answer is needed
 ANSWER = 0.5  # share of the closing quarter's words that must be found
 STEP = 5  # words; windows begin and end at whole steps
 SEGMENT = 20_000  # words handled at once, in whole steps
-ITEMS_AT_ONCE = 2_000
+ITEMS_AT_ONCE = 2_000  # fewer than 65,536
 KEY_BITS = 20  # of a word's hash, looked up before the whole hash
+WORD_BITS = 12  # of a word's hash, for counting an item's words
+WORDS_COUNTED = 2_000_000  # at once
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - 14)).astype(np.int64)
 
 
+def word_part(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def earlier_places(hashes: np.ndarray) -> np.ndarray:
+    """For every word the last place before it with the same word, or -1."""
+    order = np.argsort(hashes, kind="stable")
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    places = np.full(len(hashes), -1)
+    places[order[same + 1]] = order[same]
+    return places
+
+
 def term_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Sketch rows, passages per term, occurrences per term, and the number of passages, over all documents."""
 
@@ -169,7 +184,7 @@ class RareWords:
         for k, item in enumerate(self.items):
             n = len(item.words)
             missing = next(m for m in range(n, -1, -1) if (n - m) / n >= COMMON)
-            self.needed[k] = min(n - missing, max(1, n // 4))
+            self.needed[k] = min(n - missing, max(1, n // 3))
             hashes = HashedTexts([b" ".join(item.words).decode("utf-8", "surrogatepass")]).hashes
             rarest = np.argsort(-rarity[terms_of(hashes)], kind="stable")[: missing + self.needed[k]]
             own = np.unique(hashes[rarest])
@@ -177,38 +192,70 @@ class RareWords:
             owners.append(np.full(len(own), k))
         keys, owners = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((keys, np.uint64), (owners, int)))
         order = np.argsort(keys, kind="stable")
-        self.owners = owners[order]
+        self.owners = owners[order].astype(np.uint16)
+        self.needed = self.needed.astype(np.int32)
         self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << KEY_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - KEY_BITS)] = True
-        self.reach = np.array([len(item.words) * 3 // 2 for item in self.items], int)
+        self.reach = np.array([len(item.words) * 3 // 2 for item in self.items], np.int32)
+        # Which words an item has, by a part of their hashes: words that share it are counted too, none is missed.
+        self.has = np.zeros((len(self.items), 1 << WORD_BITS), bool)
+        for k, item in enumerate(self.items):
+            self.has[k, word_part(HashedTexts([b" ".join(item.words).decode("utf-8", "surrogatepass")]).hashes)] = True
+        self.least = np.array([len(item.distinct) - (1 - COMMON) * len(item.words) - 1e-9 for item in self.items])
 
-    def stretches(self, hashed: HashedTexts) -> Iterator[tuple[int, int, int, int]]:
-        """(text, index of the item, first start, last start) of the stretches to compare, in words of all texts."""
-        at = np.flatnonzero(self.maybe[hashed.hashes >> np.uint64(64 - KEY_BITS)])
+    def stretches(self, hashed: HashedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, index of the item, first start and last start, in words of all texts, of the stretches with enough rare words."""
+        at = np.flatnonzero(self.maybe[hashed.hashes >> np.uint64(64 - KEY_BITS)]).astype(np.int32)
         key = np.searchsorted(self.keys, hashed.hashes[at])
         same = self.keys[np.minimum(key, len(self.keys) - 1)] == hashed.hashes[at] if len(at) else np.zeros(0, bool)
         at, key = at[same], key[same]
         count = self.count[key]
         owner = self.owners[np.repeat(self.first[key] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         at = np.repeat(at, count)
-        order = np.lexsort((at, owner))
+        order = np.argsort(owner, kind="stable")  # places are in order already
         at, owner = at[order], owner[order]
-        text = np.searchsorted(hashed.first, at, "right") - 1
-        last = np.arange(len(at)) + self.needed[owner] - 1
+        sizes = np.diff(hashed.first)
+        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[at]
+        last = np.arange(len(at), dtype=np.int32) + self.needed[owner] - 1
         inside = np.minimum(last, len(at) - 1)
         full = np.flatnonzero((last < len(at)) & (owner[inside] == owner) & (text[inside] == text) & (at[inside] - at < self.reach[owner]))
-        begin, end = np.maximum(at[last[full]] - self.reach[owner[full]] + 1, hashed.first[text[full]]), at[full]
-        found: list[int] | None = None
-        for t, k, low, high in zip(text[full].tolist(), owner[full].tolist(), begin.tolist(), end.tolist(), strict=True):
-            if found and found[:2] == [t, k] and low <= found[3] + 1:
-                found[3] = high
-                continue
-            if found:
-                yield tuple(found)
-            found = [t, k, low, high]
-        if found:
-            yield tuple(found)
+        text, owner, high = text[full], owner[full], at[full]
+        low = np.maximum(at[last[full]] - self.reach[owner] + 1, hashed.first[text])
+        # Stretches that touch become one.
+        new = np.ones(len(full), bool)
+        new[1:] = (text[1:] != text[:-1]) | (owner[1:] != owner[:-1]) | (low[1:] > high[:-1] + 1)
+        begins = np.flatnonzero(new)
+        return text[begins], owner[begins], low[begins], high[np.append(begins[1:], len(full)) - 1] if len(full) else high
+
+    def starts(self, hashed: HashedTexts) -> Iterator[tuple[int, int, int]]:
+        """(text, index of the item, start) of every stretch of text that lacks no more of the item's words than a leak may.
+
+        Words are counted as they come and go, each once however often a stretch holds it.
+        """
+        text, owner, low, high = self.stretches(hashed)
+        stop = np.minimum(high + self.reach[owner], hashed.first[text + 1])
+        part, before = word_part(hashed.hashes), earlier_places(hashed.hashes)
+        blocks = np.cumsum(stop - low) // WORDS_COUNTED
+        for block in np.split(np.arange(len(text)), np.flatnonzero(np.diff(blocks)) + 1):
+            sizes, item = (stop - low)[block], owner[block]
+            offset = np.cumsum(sizes) - sizes
+            shift, reach = np.repeat(low[block] - offset, sizes), np.repeat(self.reach[item], sizes)
+            word = np.arange(sizes.sum()) + shift
+            met = self.has[np.repeat(item, sizes), part[word]]
+            running = np.append(0, np.cumsum(met))
+            # A word that stands at p and, before that, at q is one too many for starts from p - reach + 1 to q.
+            p = np.flatnonzero(met & (word - before[word] < reach) & (before[word] >= np.repeat(low[block], sizes)))
+            q = before[word[p]] - shift[p]
+            begin = np.maximum(p - reach[p] + 1, np.repeat(offset, sizes)[p])
+            repeated = np.cumsum(np.bincount(begin, minlength=len(word) + 1) - np.bincount(q + 1, minlength=len(word) + 1))
+            tried = (high - low)[block] + 1
+            stretch = np.repeat(np.arange(len(block)), tried)
+            first = np.arange(tried.sum()) + np.repeat(offset - np.cumsum(tried) + tried, tried)
+            last = np.minimum(first + self.reach[item][stretch], (offset + sizes)[stretch])
+            # A stretch that begins with another word holds no more than the next one.
+            kept = np.flatnonzero(met[first] & (running[last] - running[first] - repeated[first] >= self.least[item][stretch]))
+            yield from zip(text[block][stretch[kept]].tolist(), item[stretch[kept]].tolist(), word[first[kept]].tolist(), strict=True)
 
 
 def is_leak(common: float, answer: float) -> bool:
@@ -218,23 +265,16 @@ def is_leak(common: float, answer: float) -> bool:
 def leaks_by_words(hashed: HashedTexts, terms: np.ndarray, rare: RareWords, known: dict[tuple[int, int], tuple]) -> dict[tuple[int, int], tuple]:
     """Like ``leaks_in``, for the leaks that ``known`` lacks."""
     best: dict[tuple[int, int], tuple] = {}
-    for text, k, low, high in rare.stretches(hashed):
-        item, reach = rare.items[k], int(rare.reach[k])
+    for text, k, start in rare.starts(hashed):
+        item = rare.items[k]
         key = (text, item.item_id)
-        if key in known:
+        if key in known or best.get(key, (0.0,))[0] == 1:
             continue
-        begin, end = int(hashed.first[text]), int(hashed.first[text + 1])
-        words = hashed.words(low, min(end, high + reach))
-        for start in range(low, high + 1):
-            # A stretch that begins with another word holds no more than the next one.
-            if words[start - low] not in item.places:
-                continue
-            common, answer = item.common(words[start - low : start - low + reach])
-            if is_leak(common, answer) and common > best.get(key, (0.0,))[0]:
-                vector = terms[terms_of(hashed.hashes[start : min(end, start + len(item.words))])].sum(axis=0)
-                best[key] = (common, float(vector @ item.vector / max(float(np.linalg.norm(vector)), 1e-12)), start - begin)
-                if common == 1:
-                    break
+        end = int(hashed.first[text + 1])
+        common, answer = item.common(hashed.words(start, min(end, start + int(rare.reach[k]))))
+        if is_leak(common, answer) and common > best.get(key, (0.0,))[0]:
+            vector = terms[terms_of(hashed.hashes[start : min(end, start + len(item.words))])].sum(axis=0)
+            best[key] = (common, float(vector @ item.vector / max(float(np.linalg.norm(vector)), 1e-12)), start - int(hashed.first[text]))
     return best
 
 
@@ -266,11 +306,12 @@ def leaks_in(texts: list[str | None], terms: np.ndarray, groups: list, rare: Rar
             found = found - sums[: len(sums) - window // STEP : stride]
             found /= np.sqrt(np.einsum("ij,ij->i", found, found))[:, None] + np.float32(1e-9)
             cosines = found @ vectors
-            for hit in np.flatnonzero(cosines >= np.float32(COSINE)).tolist():
-                at, k = divmod(hit, len(items))
-                start = base + at * stride * STEP
-                # The texts a window touches: usually one, more where short texts meet.
-                for text in range(int(np.searchsorted(begins, start, "right")) - 1, int(np.searchsorted(begins, start + window, "left"))):
+            at_hit, item_hit = np.nonzero(cosines >= np.float32(COSINE))
+            start_hit = base + at_hit * stride * STEP
+            # The texts a window touches: usually one, more where short texts meet.
+            touched = np.searchsorted(begins, start_hit, "right") - 1, np.searchsorted(begins, start_hit + window, "left")
+            for at, k, start, text_from, text_to in zip(*(x.tolist() for x in (at_hit, item_hit, start_hit, *touched)), strict=True):
+                for text in range(text_from, text_to):
                     word = start - int(begins[text])
                     low, high = max(0, word - window // 2), min(int(sizes[text]), word + window + window // 2)
                     if high <= low:
