@@ -49,6 +49,13 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def utc_text_of(ts: Column) -> Column:
+    """ISO-8601 UTC text of an instant, with six fraction digits and a trailing Z."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
+    parts = [F.floor(micros / size) % of for size, of in ((3_600_000_000, 24), (60_000_000, 60), (1_000_000, 60))]
+    return F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(ts).cast("string"), *parts, micros % 1_000_000)
+
+
 def as_utc(t: datetime) -> datetime:
     if t.tzinfo is None:
         return t.replace(tzinfo=timezone.utc)

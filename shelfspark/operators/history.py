@@ -61,8 +61,8 @@ def latest_listing_per_book(raw: DataFrame) -> DataFrame:
     )
 
 
-def kept_timed_rows(raw: DataFrame) -> DataFrame:
-    """Rows curation keeps, with a book key and a readable scrape time."""
+def kept_timed_rows(raw: DataFrame, *more: Column) -> DataFrame:
+    """Rows curation keeps, with a book key and a readable scrape time; ``more`` columns are carried along."""
     priced = raw.select(
         "detail_url",
         "title",
@@ -72,6 +72,7 @@ def kept_timed_rows(raw: DataFrame) -> DataFrame:
         _ymd_number(raw).alias("ymd"),
         parse_price(F.col("price_raw")).alias("price_gbp"),
         scrape_time(F.col("scraped_at")).alias("ts"),
+        *more,
     )
     return priced.where(kept_price(F.col("price_gbp")) & F.col("detail_url").isNotNull() & F.col("ts").isNotNull())
 
@@ -324,6 +325,33 @@ def _snapshot_schema() -> str:
     )
 
 
+def snapshot_history(raw: DataFrame) -> DataFrame:
+    """One row per book and upload date: the book's snapshot row after that date was merged, and what it changed.
+
+    Rows are first reduced to one per book and date, so the running winner of the most scraped book
+    passes over no more rows than there are dates.
+    """
+    date = F.concat_ws("-", "year", "month", "day").alias("upload_date")
+    rows = kept_timed_rows(raw, date).withColumn("in_stock", stock_flag(F.col("availability")))
+    fields = ["price_gbp", *[x for c in ("title", "rating") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))], "in_stock"]
+    winner = F.struct((-F.unix_micros("ts")).alias("age"), *fields, F.col("ts").alias("last_scraped"))
+    daily = rows.groupBy("detail_url", "upload_date").agg(F.min(winner).alias("best"), F.min("ts").alias("first"), F.count(F.lit(1)).alias("n"))
+    book = Window.partitionBy("detail_url").orderBy("upload_date")
+    so_far = book.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = daily.select(
+        "detail_url",
+        "upload_date",
+        F.min("best").over(so_far).alias("best"),
+        F.min("first").over(so_far).alias("first_scraped"),
+        F.sum("n").over(so_far).alias("n_seen"),
+    )
+    # The winner holds all the columns that count as an update.
+    before = F.lag("best").over(book)
+    change = F.when(before.isNull(), "inserted").when(before == F.col("best"), "counted").otherwise("updated")
+    best = [F.col(f"best.{c}") for c in ("title", "price_gbp", "rating", "in_stock", "last_scraped")]
+    return merged.select("detail_url", "upload_date", change.alias("change"), *best, "first_scraped", "n_seen")
+
+
 # Table-level queries.
 
 
@@ -347,6 +375,11 @@ def query_stock_changes(spark: SparkSession, root: str) -> DataFrame:
     return stock_changes(tables.raw_listings(spark, root))
 
 
+def query_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each upload date changed in the book snapshot."""
+    return snapshot_history(tables.raw_listings(spark, root))
+
+
 def query_book_snapshot_upsert(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Merge every upload partition of the raw table into a snapshot and return it."""
     snapshot = BookSnapshot(spark, location or storage.new_location(spark, "book_snapshot"))
@@ -408,3 +441,17 @@ BOOK_SNAPSHOT_UPSERT_SQL = (
     "row_number() OVER (PARTITION BY detail_url ORDER BY ts DESC, price_gbp, ymd, title NULLS LAST, "
     f"rating NULLS LAST, {_q.in_stock('availability')}) AS r FROM {_KEPT_TIMED}) WHERE r = 1"
 )
+
+SNAPSHOT_HISTORY_SQL = f"""
+WITH k AS (SELECT *, {_q.in_stock('availability')} AS stock, concat_ws('-', year, month, day) AS upload_date FROM {_KEPT_TIMED}),
+d AS (SELECT DISTINCT detail_url, upload_date FROM k),
+v AS (SELECT d.detail_url, d.upload_date, title, price_gbp, rating, stock, ts,
+    min(ts) OVER w AS first_scraped, count(*) OVER w AS n_seen,
+    row_number() OVER (PARTITION BY d.detail_url, d.upload_date ORDER BY ts DESC, price_gbp, title NULLS LAST, rating NULLS LAST, stock) AS r
+  FROM d JOIN k ON k.detail_url = d.detail_url AND k.upload_date <= d.upload_date WINDOW w AS (PARTITION BY d.detail_url, d.upload_date)),
+b AS (SELECT *, lag(struct_pack(title, price_gbp, rating, stock, ts)) OVER (PARTITION BY detail_url ORDER BY upload_date) AS before,
+    row_number() OVER (PARTITION BY detail_url ORDER BY upload_date) AS version FROM v WHERE r = 1)
+SELECT detail_url, upload_date, CASE WHEN version = 1 THEN 'inserted'
+    WHEN before IS DISTINCT FROM struct_pack(title, price_gbp, rating, stock, ts) THEN 'updated' ELSE 'counted' END AS change,
+  title, price_gbp, rating, stock AS in_stock, ts AS last_scraped, first_scraped, n_seen FROM b
+"""

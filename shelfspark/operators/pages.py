@@ -4,9 +4,8 @@ Page HTML is the bulk of the fetch log, so extraction never shuffles it by
 key.  Pages are filtered at the scan (status, page limit), cards are
 extracted where the pages were read, and only the compact card rows meet the
 (equally compact) choice of the winning fetch per page in a join on
-``fetch_id``.  Only ``scan_pages``, whose result is the HTML itself, moves it
-through a shuffle, and ``spread`` deals pages out again where a caller asks for
-more parsing tasks than the scan has.
+``fetch_id``.  ``spread`` deals the pages of a log too small to occupy all cores
+out again.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ import re
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from shelfspark import tables
+from shelfspark import storage, tables
 from shelfspark.functions.html import PRODUCT_CARD, PRODUCT_FIELDS, Field, extract_cards, parse_selector
+from shelfspark.functions.sql_tables import RATING_WORDS, register_product_cards
 from shelfspark.functions.text import strip_unicode
 from shelfspark.functions.times import now_utc, utc_text
 
@@ -30,9 +30,6 @@ log = logging.getLogger(__name__)
 DEFAULT_BASE_URL = "https://bookshop.example/catalogue"
 DEFAULT_PAGE_LIMIT = 5
 
-# Star-rating class words and their ratings; matched case-sensitively.
-RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
-
 _PAGE_NUMBER = "page-([0-9]+)[.]html"
 
 
@@ -65,16 +62,14 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
-    """One stored document per (crawl_id, page), from its winning fetch, pages of every status."""
-    best = pages.groupBy("crawl_id", "page").agg(
-        F.max(F.struct("fetched_at", "fetch_id", "status", "html", "url")).alias("w")
-    )
-    return best.select(
-        "crawl_id",
-        F.coalesce(page_number(F.col("w.url")), F.col("page")).alias("page"),
-        "w.status",
-        "w.fetched_at",
-        "w.html",
+    """One stored document per (crawl_id, page), from its winning fetch, pages of every status.
+
+    Few fetches are repeats, so the losing ones are found without HTML and taken out of the log.
+    """
+    won = latest_fetch(pages).select("crawl_id", "page", F.col("fetch_id").alias("won_id"))
+    lost = pages.join(won, ["crawl_id", "page"]).where(F.col("fetch_id") != F.col("won_id")).select(F.col("fetch_id").alias("lost_id"))
+    return pages.join(lost, F.col("fetch_id") == F.col("lost_id"), "left_anti").select(
+        "crawl_id", F.coalesce(page_number(F.col("url")), F.col("page")).alias("page"), "status", "fetched_at", "html"
     )
 
 
@@ -129,19 +124,26 @@ def walk(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool =
     )
 
 
-def kept_pages(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True) -> DataFrame:
-    """(crawl_id, page, fetch_id) of every page a crawl keeps; failed crawls keep none."""
-    ends = walk(pages, limit, stop_at_gap).where(F.col("outcome") != "failed")
+def kept_pages(
+    pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True, walked: DataFrame | None = None
+) -> DataFrame:
+    """(crawl_id, page, fetch_id, fetched_at) of every page a crawl keeps; failed crawls keep none.
+
+    ``walked`` is the result of ``walk``, where the caller has it already.
+    """
+    ends = (walk(pages, limit, stop_at_gap) if walked is None else walked).where(F.col("outcome") != "failed")
     fetched = latest_fetch(pages.where(F.col("page").between(1, limit))).where(F.col("status") == 200)
     return fetched.join(ends, "crawl_id").where(F.col("page") < F.col("stop_page")).select(
-        "crawl_id", "page", "fetch_id"
+        "crawl_id", "page", "fetch_id", "fetched_at"
     )
 
 
-def failed_crawls(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True) -> DataFrame:
+def failed_crawls(
+    pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT, stop_at_gap: bool = True, walked: DataFrame | None = None
+) -> DataFrame:
     """Crawls whose walk stopped at an error other than 404, with that page and status."""
     return (
-        walk(pages, limit, stop_at_gap)
+        (walk(pages, limit, stop_at_gap) if walked is None else walked)
         .where(F.col("outcome") == "failed")
         .select("crawl_id", F.col("stop_page").alias("page"), F.col("stop_status").alias("status"))
     )
@@ -164,13 +166,16 @@ def may_hold_card(html: Column, card) -> Column:
     return html.isNotNull() if tag is None else html.isNotNull() & html.rlike(f"(?i)<{re.escape(tag)}")
 
 
-def spread(pages: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal page rows out over ``tasks`` tasks, if given; by default pages are parsed where they are read.
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal page rows out where a scan has fewer tasks than the cluster has cores.
 
-    Parsing is CPU-bound, so a caller with a small fetch log in a few large row
-    groups can ask for more tasks at the price of shuffling the HTML.
+    Parsing is CPU-bound, so a small fetch log in a few row groups would keep a few cores busy.
+    A larger log, whose HTML is costly to shuffle, has more tasks and is parsed where it is read.
     """
-    return pages.repartition(tasks) if tasks else pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.isStreaming or pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
 
 
 _CARD_KEYS = [("fetch_id", LongType()), ("crawl_id", LongType()), ("page", IntegerType())]
@@ -306,7 +311,7 @@ def page_counts(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
 
 def crawl_outcomes(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     ends = walk(pages, limit)
-    kept = kept_pages(pages, limit)
+    kept = kept_pages(pages, limit, walked=ends)
     per_crawl = (
         cards_of(pages.where(F.col("page").between(1, limit)), kept)
         .groupBy("crawl_id")
@@ -420,20 +425,32 @@ def query_scan_pages(spark: SparkSession, root: str) -> DataFrame:
     return scan_pages(tables.catalogue_pages(spark, root))
 
 
-def report_failed_crawls(pages: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> list:
-    """Log every failed crawl with the page and status it stopped at; one row per crawl reaches the driver."""
-    failed = failed_crawls(pages, limit).orderBy("crawl_id").collect()
-    for r in failed:
-        log.warning("crawl %s failed at page %s with HTTP %s; its pages are not kept", r.crawl_id, r.page, r.status)
-    return failed
+def write_failed_crawls(failed: DataFrame, location: str) -> int:
+    """Append the failed crawls, with the page and status each stopped at, as a table; log and return their number."""
+    seen = Observation("failed_crawls")
+    failed.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(location)
+    n = storage.observed(seen, "n")
+    log.info("%s failed crawls listed at %s; their pages are not kept", n, location)
+    return n
 
 
-def query_crawl_cutoff(spark: SparkSession, root: str, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+def query_crawl_cutoff(spark: SparkSession, root: str, limit: int = DEFAULT_PAGE_LIMIT, failures: str | None = None) -> DataFrame:
+    """The pages every crawl keeps; failed crawls are listed at their own location."""
     fetches = tables.catalogue_pages(spark, root)
-    report_failed_crawls(fetches, limit)
+    write_failed_crawls(failed_crawls(fetches, limit), failures or storage.new_location(spark, "failed_crawls"))
     return crawl_cutoff(fetches, limit)
 
 
+def query_listings_in_sql(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The cards of every logged page, by one SQL statement over the log."""
+    register_product_cards(spark)
+    return spark.sql(
+        "SELECT p.fetch_id, p.crawl_id, p.page, c.* FROM {log} p, LATERAL product_cards(p.html, {base_url}) c",
+        log=tables.catalogue_pages(spark, root),
+        base_url=base_url,
+    )
+
+
 def query_crawl_outcomes(spark: SparkSession, root: str, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     return crawl_outcomes(tables.catalogue_pages(spark, root), limit)
 

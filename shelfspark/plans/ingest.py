@@ -1,16 +1,17 @@
-"""Landing one crawl's pages as raw NDJSON records."""
+"""Landing crawled pages as raw NDJSON records: one crawl, or every crawl of the fetch log."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import storage, tables
-from shelfspark.functions.times import now_utc, utc_text
+from shelfspark.functions.times import now_utc, utc_text, utc_text_of
 from shelfspark.operators.pages import (
     DEFAULT_BASE_URL,
     DEFAULT_PAGE_LIMIT,
@@ -19,6 +20,8 @@ from shelfspark.operators.pages import (
     failed_crawls,
     count_cards,
     kept_pages,
+    walk,
+    write_failed_crawls,
 )
 from shelfspark.operators.ranking import top_k
 from shelfspark.schemas import RECORD_FIELDS
@@ -77,9 +80,12 @@ def ingest_catalogue(
     limit: int = DEFAULT_PAGE_LIMIT,
     upload_time: datetime | None = None,
     base_url: str = DEFAULT_BASE_URL,
+    landed: Observation | None = None,
 ) -> str:
     """Extract a crawl's cards and append them as NDJSON under the upload date; return the location.
 
+    With ``landed``, the number of records written is observed as ``n``.
+
     The failure check runs before anything is written.  For one crawl, cards per
     page and in total are logged; for all crawls only their total, as
     ``page_counts`` gives the rest as a table.
@@ -90,7 +96,10 @@ def ingest_catalogue(
     # recomputed from the pages.
     records = crawl_records(pages, crawl_id, limit, t, base_url).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = write_raw(records.select(RECORD_FIELDS), raw_location, t)
+        written = records.select(RECORD_FIELDS)
+        if landed is not None:
+            written = written.observe(landed, F.count(F.lit(1)).alias("n"))
+        target = write_raw(written, raw_location, t)
         if crawl_id is None:
             log.info("%s cards landed at %s", records.count(), target)
             return target
@@ -105,6 +114,50 @@ def ingest_catalogue(
         records.unpersist()
 
 
+@dataclass(frozen=True)
+class Landing:
+    """Where a run over all crawls wrote its records, failed crawls and card counts, and how many of the first two there are."""
+
+    records: str
+    failures: str
+    counts: str
+    n_records: int
+    n_failed: int
+
+
+def land_all_crawls(
+    pages: DataFrame,
+    raw_location: str,
+    report_location: str,
+    limit: int = DEFAULT_PAGE_LIMIT,
+    upload_time: datetime | None = None,
+    base_url: str = DEFAULT_BASE_URL,
+) -> Landing:
+    """Land the records of every crawl that did not fail, each stamped with the time its page was fetched.
+
+    Below ``report_location`` the failed crawls, with the page and status they stopped at, are appended to
+    ``failed_crawls`` and the cards per crawl and kept page to ``card_counts``. Pages are parsed once for
+    all three, and nothing but two counts reaches the driver.
+    """
+    rows = crawl_pages(pages, None, limit)
+    walked = walk(rows, limit, stop_at_gap=False).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = kept_pages(rows, limit, walked=walked).persist(StorageLevel.MEMORY_AND_DISK)
+    fetched = kept.select("fetch_id", utc_text_of(F.col("fetched_at")).alias("scraped_at"))
+    cards = cards_of(rows, kept, base_url).join(fetched, "fetch_id").persist(StorageLevel.MEMORY_AND_DISK)
+    root, seen = report_location.rstrip("/"), Observation("landed")
+    try:
+        records = write_raw(cards.select(RECORD_FIELDS).observe(seen, F.count(F.lit(1)).alias("n")), raw_location, upload_time or now_utc())
+        n_failed = write_failed_crawls(failed_crawls(rows, limit, walked=walked), f"{root}/failed_crawls")
+        per_page = count_cards(kept, cards).where(F.col("page").isNotNull())
+        per_page.write.mode("append").parquet(f"{root}/card_counts")
+    finally:
+        for frame in (cards, kept, walked):
+            frame.unpersist()
+    landing = Landing(records, f"{root}/failed_crawls", f"{root}/card_counts", storage.observed(seen, "n"), n_failed)
+    log.info("landed all crawls: %s", landing)
+    return landing
+
+
 def dry_run_preview(
     pages: DataFrame,
     crawl_id: int,
@@ -146,6 +199,13 @@ def query_ingest_all_crawls(spark: SparkSession, root: str) -> DataFrame:
     return scan_raw(spark, location)
 
 
+def query_land_all_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Land every crawl that did not fail, with tables of failed crawls and card counts, and read the records back."""
+    base = storage.new_location(spark, "landing")
+    land_all_crawls(tables.catalogue_pages(spark, root), f"{base}/raw/books", f"{base}/reports")
+    return scan_raw(spark, f"{base}/raw/books")
+
+
 def query_dry_run_preview(spark: SparkSession, root: str, crawl_id: int | None = None) -> DataFrame:
     pages = tables.catalogue_pages(spark, root)
     return dry_run_preview(pages, first_crawl(pages) if crawl_id is None else crawl_id)

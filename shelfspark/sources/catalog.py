@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfspark import storage
 from shelfspark.functions.json_lines import READ_OPTIONS
+from shelfspark.schemas import DATE_PARTITIONS
 from shelfspark.sources.raw import discovered_columns
 
 log = logging.getLogger(__name__)
@@ -80,6 +83,39 @@ def register_table(
     return f"{database}.{table}"
 
 
+def table_files(spark: SparkSession, database: str, table: str) -> tuple[str, str, StructType]:
+    """Location, file format and schema of a registered table; an unknown name raises."""
+    name = table_name(database, table)
+    if not spark.catalog.tableExists(name):
+        raise LookupError(f"no table {database}.{table} is registered")
+    location = _location_of(spark, name)
+    if location is None:
+        raise ValueError(f"{database}.{table} has no files of its own")
+    return location, _provider_of(spark, name).lower(), spark.table(name).schema
+
+
+def replace_contents(spark: SparkSession, database: str, table: str, written: str) -> None:
+    """Let a registered Parquet table read the complete rows at ``written`` instead of its present files.
+
+    Partitions are switched one at a time, then the table itself, so at every moment each partition
+    is whole, old or new. The old files stay where they are. Jobs that append by location must ask
+    ``table_files`` for the new one.
+    """
+    name = table_name(database, table)
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if parts:
+        files = spark.read.schema(spark.table(name).schema).parquet(written)
+        folders = files.groupBy(parts).agg(F.min("_metadata.file_path").alias("file")).collect()  # one row per partition
+        for row in folders:
+            spec = "PARTITION (" + ", ".join(f"{_quote(p)} = {_literal(str(row[p]))}" for p in parts) + ")"
+            where = _literal(row.file.rsplit("/", 1)[0])
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION {where}")
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {where}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(written)}")
+    spark.catalog.refreshTable(name)
+    log.info("%s now reads %s", name, written)
+
+
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Every row of a registered table; an unknown name raises."""
     return spark.table(table_name(database, table))
@@ -119,8 +155,10 @@ def evolve_schema(spark: SparkSession, database: str, table: str, location: str)
 
     Added columns are appended with ``ALTER TABLE ... ADD COLUMNS`` (older rows
     read NULL).  A type change re-registers the external table over the same
-    files with the new type; no data file is touched.
+    files with the new type; no data file is touched, and managed tables are refused.
     """
+    if spark.catalog.getTable(f"{database}.{table}").tableType == "MANAGED":
+        raise ValueError(f"{database}.{table} owns its files; only external tables can be registered anew")
     changes = schema_changes(spark, database, table, location)
     found = changes.collect()
     name = table_name(database, table)
@@ -147,15 +185,42 @@ def evolve_schema(spark: SparkSession, database: str, table: str, location: str)
         fmt = _provider_of(spark, name)
         options = ", ".join(f"{_literal(k)} {_literal(v)}" for k, v in READ_OPTIONS.items()) if fmt.lower() == "json" else ""
         options = options and f"OPTIONS ({options})"
-        spark.sql(f"DROP TABLE {name}")
         parts = f"PARTITIONED BY ({', '.join(_quote(p) for p in part_cols)})" if part_cols else ""
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} {options} {parts} LOCATION {_literal(location)}")
+        # The new registration is complete before the old one gives up its name.
+        run = uuid.uuid4().hex[:12]
+        new, old = (table_name(database, f"{table}_{kind}_{run}") for kind in ("new", "old"))
+        spark.sql(f"CREATE TABLE {new} ({ddl}) USING {fmt} {options} {parts} LOCATION {_literal(location)}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        spark.sql(f"DROP TABLE {old}")
     if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
         spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
     return changes
 
 
+def discover_raw_table(spark: SparkSession, database: str, table: str, location: str) -> DataFrame:
+    """Publish the raw files below ``location`` with the schema found in them; return its columns.
+
+    On a later run, added columns, changed types and new partitions are applied to the table, and columns
+    that are in no file any more are kept and logged. Of names that differ only in case, the first in
+    lower-case order is registered unless the session compares names exactly.
+    """
+    found = discovered_columns(spark, location)
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        for r in evolve_schema(spark, database, table, location).where("change = 'missing'").collect():
+            log.warning("%s.%s: column %s is in no file any more", database, table, r.column_name)
+        return found
+    columns, exact = {}, spark.conf.get("spark.sql.caseSensitive") == "true"
+    for r in sorted(found.collect(), key=lambda r: (r.column_name.lower(), r.column_name.swapcase())):
+        columns.setdefault(r.column_name if exact else r.column_name.lower(), r)
+    ordered = sorted(columns.values(), key=lambda r: r.is_partition)
+    parts = [p for p in DATE_PARTITIONS if any(r.is_partition and r.column_name == p for r in ordered)]
+    schema = StructType([StructField(r.column_name, DataType.fromDDL(r.data_type)) for r in ordered if not r.is_partition] + [StructField(p, StringType()) for p in parts])
+    register_table(spark, database, table, location, "json", schema, parts)
+    return found
+
+
 def _provider_of(spark: SparkSession, name: str) -> str:
     for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
         if r[0] == "Provider":

@@ -8,7 +8,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,22 @@ def made_here(spark: SparkSession, path: str) -> bool:
     return qualified(spark, path) in _MADE_HERE
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made; any other path is refused."""
+    if not made_here(spark, path):
+        raise ValueError(f"{path} was not made by this run")
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def observed(observation: Observation, name: str) -> int:
+    """A count taken while a write ran; 0 where the input had no partition, so that nothing was observed."""
+    try:
+        return int((observation.get or {}).get(name) or 0)
+    except Exception:
+        return 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through Hadoop's file system API (any scheme)."""
     jvm = spark.sparkContext._jvm

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.curate import curate_frame
 from shelfspark.schemas import RAW_SCHEMA, RECORD_SCHEMA
-from shelfspark.sources.catalog import evolve_schema, register_table, scan_table, schema_changes
+from shelfspark.sources.catalog import discover_raw_table, evolve_schema, register_table, scan_table, schema_changes
 from shelfspark.sources.curated import files_per_band, scan_curated, write_curated
 from shelfspark.sources.export import export_result, read_export
 from shelfspark.sources.raw import discovered_columns, scan_raw, write_raw
-from shelfspark.streaming.curate import curate_backlog_in_batches, curate_incremental
+from shelfspark.streaming.curate import curate_backlog_in_batches, curate_incremental, curate_registered_table
 
 T = datetime(2024, 1, 5, 9, 30, tzinfo=timezone.utc)
 
@@ -212,3 +212,42 @@ def test_stopped_stream_restarts_without_loss_or_repeats(spark, scratch):
     land_file(root, "year=2024/month=02/day=01/late.json", RECORDS)
     curate_incremental(spark, root, cur, ck)
     assert spark.read.parquet(cur).count() == 14
+
+
+def test_registered_table_is_curated_once(spark, scratch):
+    root, out = f"{scratch}/raw", f"{scratch}/curated"
+    write_raw(record_frame(spark), root, T)
+    register_table(spark, "by_name", "raw_books", root, "json", RAW_SCHEMA, ["year", "month", "day"])
+    assert curate_registered_table(spark, out, "by_name", "raw_books", datetime(2024, 2, 1)) == {"rows_read": 3, "rows_kept": 2, "rows_dropped": 1}
+    # A new file in a partition that was read before, and a new partition the catalog doesn't know yet.
+    write_raw(record_frame(spark, RECORDS[:1]), root, T)
+    write_raw(record_frame(spark, RECORDS[1:2]), root, datetime(2024, 3, 1, tzinfo=timezone.utc))
+    assert curate_registered_table(spark, out, "by_name", "raw_books", datetime(2024, 2, 2))["rows_kept"] == 2
+    assert curate_registered_table(spark, out, "by_name", "raw_books", datetime(2024, 2, 3))["rows_read"] == 0
+    runs = scan_curated(spark, out).groupBy(F.date_format("processed_at", "dd").alias("day")).count()
+    assert {r.day: r["count"] for r in runs.collect()} == {"01": 2, "02": 2}
+
+
+def test_registered_parquet_table_is_curated_too(spark, scratch):
+    raw = record_frame(spark).withColumns({"year": F.lit("2024"), "month": F.lit("01"), "day": F.lit("05")})
+    raw.write.partitionBy("year", "month", "day").parquet(f"{scratch}/raw")
+    register_table(spark, "by_name_parquet", "raw_books", f"{scratch}/raw", "parquet", RAW_SCHEMA, ["year", "month", "day"])
+    assert curate_registered_table(spark, f"{scratch}/out", "by_name_parquet", "raw_books")["rows_kept"] == 2
+
+
+def test_an_unknown_table_is_an_error(spark, scratch):
+    for database in ("no_such_database", "default"):
+        with pytest.raises(LookupError, match="no_such_table"):
+            curate_registered_table(spark, f"{scratch}/curated", database, "no_such_table")
+    assert os.listdir(scratch) == []
+
+
+def test_the_discovered_schema_is_registered(spark, scratch):
+    root = f"{scratch}/raw"
+    write_text(f"{root}/year=2024/month=01/day=05/a.json", ['{"title": "A", "stock_count": 3, "price_raw": "£1"}', '{"Price_Raw": "£2", "old": 1.5}', "broken"])
+    columns = {r.column_name: r.data_type for r in discover_raw_table(spark, "found", "raw_books", root).collect()}
+    assert columns["stock_count"] == "bigint" and {"price_raw", "Price_Raw"} <= set(columns)
+    assert [tuple(r) for r in spark.sql("SELECT title, stock_count, day FROM found.raw_books WHERE title IS NOT NULL").collect()] == [("A", 3, "05")]
+    write_text(f"{root}/year=2024/month=02/day=01/b.json", ['{"title": "B", "pages": 9}'])
+    discover_raw_table(spark, "found", "raw_books", root)
+    assert [tuple(r) for r in spark.sql("SELECT title, pages, month FROM found.raw_books WHERE pages > 0").collect()] == [("B", 9, "02")]
