@@ -36,6 +36,11 @@ LETTER = re.compile(r"[^\W\d_]")
 SPACES = re.compile(r"[\W\d_]+")
 
 
+def has_letter(text: str) -> bool:
+    """Fractions, superscripts and Roman numeral signs are word characters but no letters."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def runs(text: str) -> np.ndarray:
     """Buckets of all runs of one to three characters; anything but letters counts as one space."""
     plain = f" {SPACES.sub(' ', text.lower())} "
@@ -61,7 +66,7 @@ def machine(x: np.ndarray, sign: np.ndarray, steps: int = 300, penalty: float =
 def fit_machines(rows: pd.DataFrame) -> dict:
     """Classes compared by each machine and all weights; ``rows`` has doc_id, text and lang."""
     family_of = {lang: family for family, langs in FAMILIES.items() for lang in langs}
-    rows = rows[np.array([bool(LETTER.search(t or "")) for t in rows["text"]], bool)].sort_values(["doc_id", "text"])
+    rows = rows[np.array([has_letter(t or "") for t in rows["text"]], bool)].sort_values(["doc_id", "text"])
     langs = sorted(set(rows["lang"]))
     model = {"langs": langs, "family_of": {lang: family_of.get(lang, "other") for lang in langs}, "pairs": [], "weights": np.zeros((1 << BITS, 0), np.float32)}
     if not langs:
@@ -70,7 +75,7 @@ def fit_machines(rows: pd.DataFrame) -> dict:
     for doc_id, text, lang in zip(rows["doc_id"], rows["text"], rows["lang"], strict=True):
         words = text.split()  # a few words from anywhere in the text, so that short texts are learnt too
         at = crc32(f"{doc_id} words".encode())
-        if LETTER.search(short := " ".join(words[at % len(words) :][: 1 + at % 7])):
+        if has_letter(short := " ".join(words[at % len(words) :][: 1 + at % 7])):
             texts.append(short)
             labels.append(lang)
     x = np.empty((len(texts), 1 << BITS), np.float32)
@@ -93,7 +98,7 @@ def fit_machines(rows: pd.DataFrame) -> dict:
 
 def predict(text: str | None, model: dict) -> tuple[str, float]:
     """Language and a score from 0 to 1: how sure the least certain machine that decided was."""
-    if not model["langs"] or not text or not LETTER.search(text):
+    if not model["langs"] or not text or not has_letter(text):
         return "und", 0.0
     total, n = np.zeros(len(model["pairs"])), 0
     for at in range(0, len(text), CHUNK):

@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Strict patterns with checks (address parts up to 255, Luhn sums, digit counts) give spans that are
-always redacted. High-recall generators propose further, overlapping candidates such as digit groups
-in any punctuation or words around an at sign. Boosted trees, one model per kind, score each
-candidate on its format and context; a threshold calibrated on documents the trees haven't seen
-selects the extra spans, which never overlap a strict one.
+always redacted. High-recall generators propose further, overlapping candidates: every run of whole
+digit groups in any punctuation, and words around anything like an at sign. Boosted trees, one model
+per kind, score each candidate on its format and context. They learn from made-up values in the
+surroundings of a sample of the texts; thresholds are calibrated on others, in the surroundings of all
+texts. What is selected never overlaps a strict span.
 
 Defined results: null text counts as empty and gives no spans; repeated rows give the same spans;
 without training documents only the strict spans are found.
@@ -13,9 +14,9 @@ without training documents only the strict spans are found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm.boosting import boost, probability
+from shelfspark.llm.pii_examples import examples, luhn
 from shelfspark.llm.texts import ROWS_AT_ONCE, documents, fit_in_task, id_and_text, map_slices, sampled
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents whose candidates train the trees, about this many at most.
-TRAINING_ROWS = 8_000
-# Least share of strict spans among the candidates above a threshold. Below 1, as candidates that a
-# strict pattern misses (a card number right after another number) count against it.
-PRECISION = 0.9
+# Documents in whose surroundings the trees learn, about this many at most.
+TRAINING_ROWS = 4_000
+PRECISION = 0.95  # of the candidates above a threshold
+BINS = 200  # of the score histograms
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,20 +39,18 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Wide nets: digit groups with up to three separators between them, their space-free parts, words around "@".
+# Wide nets: digit groups with up to three separators between them, and words around an at sign, spelt out or not.
 NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[ ().\-/]{0,3}[0-9]){6,}+")
-PART = re.compile(r"[0-9][0-9.\-/]{5,}")
-AROUND_AT = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}")
+GROUP = re.compile(r"[+(]{0,2}([0-9]+)")
+AT = re.compile(r"(?i)\s?(?:[(\[]at[)\]]|@)\s?")
+LAST_WORD = re.compile(r"[^\s@]{1,64}\Z")
+HOST = re.compile(r"(?i)[\w-]{1,63}(?:(?:\.|\s?[(\[]dot[)\]]\s?)[\w-]{1,63}){1,8}")
+DIGITS = {1: (4, 12), 2: (16, 19), 3: (7, 15)}  # of an IP address, a card and a phone number
 HINTS = re.compile(r"(?i)(mail)|(\bip\b|addr|host)|(card|visa|pay)|(tel|phone|call|fax|mobil)|(token|key|hash|id\b|isbn|order)")
 
 Span = tuple[int, int]
 
 
-def luhn(digits: str) -> bool:
-    values = [int(d) for d in reversed(digits)]
-    return (sum(values[::2]) + sum(sum(divmod(2 * d, 10)) for d in values[1::2])) % 10 == 0
-
-
 def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -80,11 +79,26 @@ def strict_spans(text: str) -> dict[str, list[Span]]:
 
 
 def candidates(text: str) -> list[tuple[int, Span]]:
-    """(index of the kind, span) of everything the wide nets catch; spans may overlap."""
-    found = [(0, m.span()) for m in AROUND_AT.finditer(text)] if "@" in text else []
+    """(index of the kind, span) of everything the wide nets catch; spans may overlap.
+
+    The digits a number can have bound how many runs begin at each group, so the work is linear.
+    """
+    found = []
+    if "@" in text or "at" in text:
+        for m in AT.finditer(text):
+            word = LAST_WORD.search(text, max(0, m.start() - 64), m.start())
+            if word and (host := HOST.match(text, m.end())):
+                found.append((0, (word.start(), host.end())))
     for m in NUMBERS.finditer(text):
-        parts = {m.span(), *((m.start() + p.start(), m.start() + p.end()) for p in PART.finditer(m[0]))}
-        found += [(kind, span) for span in sorted(parts) for kind in (1, 2, 3)]
+        groups = [(g.start(), g.end(), g.end() - g.start(1)) for g in GROUP.finditer(text, m.start(), m.end())]
+        for first, (start, _, _) in enumerate(groups):
+            total = 0
+            for last in range(first, min(len(groups), first + 19)):
+                total += groups[last][2]
+                if total > 19:
+                    break
+                span = start, groups[last][1]
+                found += [(kind, span) for kind, (least, most) in DIGITS.items() if least <= total <= most and (kind != 1 or last == first + 3)]
     return found
 
 
@@ -92,38 +106,71 @@ def describe(text: str, span: Span) -> list[float]:
     """Format and context of a candidate."""
     start, end = span
     s = text[start : min(end, start + 400)]
-    groups = [len(g) for g in re.findall("[0-9]+", s)] or [0]
+    numbers = re.findall("[0-9]+", s)
+    groups = [len(g) for g in numbers] or [0]
     digits = digits_of(s)
+    gaps = set(re.findall("[^0-9]+", s[1:]))
     before, after = text[max(0, start - 1) : start], text[end : end + 1]
     hint = {m.lastindex for m in HINTS.finditer(text[max(0, start - 24) : start])}
     return [
         end - start, len(digits), len(digits) / len(s), len(groups), max(groups), min(groups), s.count("."), s.count("-"), s.count(" "),
         s.count("(") + s.count(")"), s[0] == "+", "@" in s, "." in s.partition("@")[2], sum(c.isalpha() for c in s) / len(s),
-        16 <= len(digits) <= 19 and luhn(digits), max(groups) < 4 and all(int(g) < 256 for g in re.findall("[0-9]+", s)),
+        16 <= len(digits) <= 19 and luhn(digits), max(groups) < 4 and all(int(g) < 256 for g in numbers), s[0] == "0", s[0] == "(", s.count("/"),
+        groups[0], groups[-1], len(gaps), text[max(0, start - 2) : start].strip(" ")[-1:].isdigit(), text[end : end + 2].strip(" ")[:1].isdigit(),
         before.isalnum(), after.isalnum(), before.isspace() or not before, after.isspace() or not after, *(k in hint for k in range(1, 6)),
     ]
 
 
-def fit_models(rows: pd.DataFrame) -> list[tuple[dict, float]]:
-    """A boosted model and a threshold for each kind. Strict spans are the examples, other candidates the rest."""
+def labelled(seed: str, text: str, one: bool) -> Iterator[tuple[int, bool, list[float]]]:
+    """(index of the kind, whether it is one, features) of candidates at made-up values in a text's surroundings."""
+    for kind, around, (start, end) in examples(seed, text, one):
+        for k, span in candidates(around):
+            if span[0] < end and start < span[1]:
+                yield k, kind == KINDS[k] and span == (start, end), describe(around, span)
+
+
+def fit_models(rows: pd.DataFrame) -> list[dict]:
+    """Boosted trees for each kind."""
     seen: list[list] = [[] for _ in KINDS]
     for doc_id, text in sorted(zip(rows["doc_id"].astype(str), rows["text"].fillna(""), strict=True)):
-        strict = [set(spans) for spans in strict_spans(text).values()]
-        for kind, span in {*candidates(text), *((k, s) for k, spans in enumerate(strict) for s in spans)}:
-            seen[kind].append((crc32(doc_id.encode()) % 3 == 0, span in strict[kind], span, describe(text, span)))
-    models = []
-    for found in seen:
-        if not found:
-            models.append((boost(np.zeros((0, 1)), np.zeros(0)), np.inf))
-            continue
-        found.sort()
-        x, y, held = np.array([f[3] for f in found], float).reshape(len(found), -1), np.array([f[1] for f in found], float), np.array([f[0] for f in found], bool)
-        model = boost(x[~held], y[~held])
-        p = probability(model, x[held])
-        order = np.argsort(-p, kind="stable")
-        good = np.flatnonzero(np.cumsum(y[held][order]) >= PRECISION * np.arange(1, len(p) + 1))
-        models.append((model, max(0.5, float(p[order][good[-1]])) if len(good) else np.inf))
-    return models
+        for kind, own, features in labelled(f"fit {doc_id}", text, False):
+            seen[kind].append((own, features))
+    return [boost(np.array([f for _, f in found], float).reshape(len(found), -1), np.array([own for own, _ in found], float)) for found in seen]
+
+
+def thresholds(docs: DataFrame, models: list[dict]) -> list[float]:
+    """The lowest score of each kind, 0.5 at least, from which PRECISION holds, by histograms over all documents.
+
+    Every document is the surroundings of one made-up value. A kind that a small table has none of keeps 0.5.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(models)
+
+    def make():
+        def each(rows):
+            found: list[list] = [[] for _ in KINDS]
+            for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
+                for kind, own, features in labelled(f"calibrate {doc_id}", text or "", True):
+                    found[kind].append((own, features))
+            counts = np.zeros((len(KINDS), BINS, 2), int)
+            for kind, pairs in enumerate(found):
+                if pairs:
+                    score = probability(sent.value[kind], np.array([f for _, f in pairs], float))
+                    np.add.at(counts[kind], (np.minimum((score * BINS).astype(int), BINS - 1), [int(own) for own, _ in pairs]), 1)
+            kind, level, own = np.nonzero(counts)
+            return {"kind": kind, "level": level, "own": own, "n": counts[kind, level, own]}
+
+        return each
+
+    histogram = np.zeros((len(KINDS), BINS, 2))
+    summed = map_slices(id_and_text(docs), make, "kind int, level int, own int, n bigint").groupBy("kind", "level", "own").agg({"n": "sum"})
+    for kind, level, own, n in summed.collect():  # at most a few rows for each bin
+        histogram[kind, level, own] = n
+    found = []
+    for counts in histogram:
+        above = np.cumsum(counts[::-1], axis=0)[::-1]
+        good = np.flatnonzero((above[:, 1] > 0) & (above[:, 1] >= PRECISION * above.sum(axis=1)))
+        found.append(max(0.5, float(good[0]) / BINS) if len(good) else np.inf if counts[:, 1].any() else 0.5)
+    return found
 
 
 def all_spans(text: str, models: list[tuple[dict, float]]) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
@@ -131,7 +178,13 @@ def all_spans(text: str, models: list[tuple[dict, float]]) -> tuple[dict[str, li
     strict = strict_spans(text)
     spans = {k: list(v) for k, v in strict.items()}
     if proposed := candidates(text):
-        taken = [s for v in strict.values() for s in v]
+        # Strict spans of different kinds may overlap, so what they cover is kept as separate stretches, in order.
+        taken: list[Span] = []
+        for start, end in sorted(s for v in strict.values() for s in v):
+            if taken and start < taken[-1][1]:
+                taken[-1] = taken[-1][0], max(end, taken[-1][1])
+            else:
+                taken.append((start, end))
         x = np.array([describe(text, span) for _, span in proposed], float)
         kinds = np.array([k for k, _ in proposed])
         p = np.zeros(len(proposed))
@@ -141,8 +194,9 @@ def all_spans(text: str, models: list[tuple[dict, float]]) -> tuple[dict[str, li
                 p[rows] = np.where(scored >= threshold, scored, 0)
         for i in np.argsort(-p, kind="stable")[: np.count_nonzero(p)]:
             start, end = proposed[i][1]
-            if all(end <= s or e <= start for s, e in taken):
-                taken.append((start, end))
+            place = bisect_left(taken, (start, end))
+            if (not place or taken[place - 1][1] <= start) and (place == len(taken) or end <= taken[place][0]):
+                taken.insert(place, (start, end))
                 spans[KINDS[kinds[i]]].append((start, end))
     return strict, {k: sorted(v) for k, v in spans.items()}
 
@@ -152,7 +206,9 @@ def listed(spans: dict[str, list[Span]]) -> str:
 
 
 def train(docs: DataFrame, most: int = TRAINING_ROWS) -> list[tuple[dict, float]]:
-    return fit_in_task(sampled(id_and_text(docs), "doc_id", most, docs.count()), fit_models)
+    """A model and a threshold for each kind."""
+    models = fit_in_task(sampled(id_and_text(docs), "doc_id", most, docs.count()), fit_models)
+    return list(zip(models, thresholds(docs, models), strict=True))
 
 
 def personal_data(docs: DataFrame, models: list[tuple[dict, float]]) -> DataFrame:

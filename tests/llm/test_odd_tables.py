@@ -64,3 +64,9 @@ def test_odd_vectors(spark):
     found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 0.0), (0, 2, 7, 2.0)]
     assert neighbours.nearest_neighbours(vectors.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "this is the one", "en"), (2, "das ist ein Haus", "de"), (3, "½ ²", None), (4, "Ⅷ 12", None), (5, "ª", None)], "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.languages(docs, language_id.train(docs)).collect()}
+    assert found[3] == found[4] == "und" and found[5] != "und"
