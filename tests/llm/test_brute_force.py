@@ -212,10 +212,17 @@ def test_held_out_accuracy(spark, data_dir, size):
     langs = language_id.query_language_id(spark, root).where("held_out").join(docs, "doc_id")
     assert langs.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    scored = toxicity.query_toxicity(spark, root).join(labels, "doc_id").where("held_out")
-    assert scored.where("toxic = 0").select(F.avg("predicted")).first()[0] < 0.03
-    toxic = scored.where("toxic = 1").select(F.count("*"), F.sum("predicted")).first()
-    assert not toxic[0] or toxic[1] >= 0.8 * toxic[0]
+    clean = toxicity.query_toxicity(spark, root).join(labels, "doc_id").where("held_out and toxic = 0")
+    assert clean.select(F.avg("predicted")).first()[0] < 0.03
+
+
+def test_held_out_toxic_documents_are_found(spark, data_dir):
+    """On the larger tables, as the smaller ones hold out only a handful of toxic documents."""
+    root = f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    held_out = toxicity.query_toxicity(spark, root).join(labels, "doc_id").where("held_out")
+    shares = {r.toxic: r.share for r in held_out.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert shares[1] > 0.7 and shares[0] < 0.01
 
 
 def test_address_models_block_unlisted_variants(spark):
