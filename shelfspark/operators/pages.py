@@ -446,7 +446,7 @@ def query_listings_in_sql(spark: SparkSession, root: str, base_url: str = DEFAUL
     register_product_cards(spark)
     return spark.sql(
         "SELECT p.fetch_id, p.crawl_id, p.page, c.* FROM {log} p, LATERAL product_cards(p.html, {base_url}) c",
-        log=tables.catalogue_pages(spark, root),
+        log=spread(tables.catalogue_pages(spark, root).select("fetch_id", "crawl_id", "page", "html")),
         base_url=base_url,
     )
 
