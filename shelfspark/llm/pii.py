@@ -135,7 +135,8 @@ def fit_models(rows: pd.DataFrame) -> list[dict]:
     for doc_id, text in sorted(zip(rows["doc_id"].astype(str), rows["text"].fillna(""), strict=True)):
         for kind, own, features in labelled(f"fit {doc_id}", text, False):
             seen[kind].append((own, features))
-    return [boost(np.array([f for _, f in found], float).reshape(len(found), -1), np.array([own for own, _ in found], float)) for found in seen]
+    # Without documents there is nothing to learn, and every score stays near 0.
+    return [boost(np.array([f for _, f in found] or np.zeros((0, 1)), float), np.array([own for own, _ in found], float)) for found in seen]
 
 
 def thresholds(docs: DataFrame, models: list[dict]) -> list[float]:
