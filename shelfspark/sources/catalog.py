@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfspark import storage
 from shelfspark.functions.json_lines import READ_OPTIONS
-from shelfspark.schemas import DATE_PARTITIONS
+from shelfspark.schemas import DATE_PARTITIONS, RAW_SCHEMA
 from shelfspark.sources.raw import discovered_columns
 
 log = logging.getLogger(__name__)
@@ -204,7 +204,8 @@ def discover_raw_table(spark: SparkSession, database: str, table: str, location:
 
     On a later run, added columns, changed types and new partitions are applied to the table, and columns
     that are in no file any more are kept and logged. Of names that differ only in case, the first in
-    lower-case order is registered unless the session compares names exactly.
+    lower-case order is registered unless the session compares names exactly. A location without
+    records is registered with the declared raw schema.
     """
     found = discovered_columns(spark, location)
     if spark.catalog.tableExists(f"{database}.{table}"):
@@ -216,7 +217,10 @@ def discover_raw_table(spark: SparkSession, database: str, table: str, location:
         columns.setdefault(r.column_name if exact else r.column_name.lower(), r)
     ordered = sorted(columns.values(), key=lambda r: r.is_partition)
     parts = [p for p in DATE_PARTITIONS if any(r.is_partition and r.column_name == p for r in ordered)]
-    schema = StructType([StructField(r.column_name, DataType.fromDDL(r.data_type)) for r in ordered if not r.is_partition] + [StructField(p, StringType()) for p in parts])
+    data = [StructField(r.column_name, DataType.fromDDL(r.data_type)) for r in ordered if not r.is_partition]
+    schema = StructType(data + [StructField(p, StringType()) for p in parts])
+    if not data:
+        schema, parts = RAW_SCHEMA, DATE_PARTITIONS
     register_table(spark, database, table, location, "json", schema, parts)
     return found
 
