@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import rows
 from shelfspark.operators import curate, reports
 from shelfspark.schemas import RAW_SCHEMA
 
@@ -136,3 +137,13 @@ def test_cheapest_per_band(cur):
 def test_category_counts_add_up(cur):
     got = {r.price_category: r.n_rows for r in reports.price_category_counts(cur).collect()}
     assert sum(got.values()) == cur.count()
+
+
+def test_previews_show_rows_of_the_table(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    for query, table, n in ((reports.query_preview_raw, "raw_listings", 10), (reports.query_sample_curated, "curated_books", 5)):
+        shown, stored = query(spark, root), spark.read.parquet(f"{root}/{table}.parquet")
+        assert shown.count() == n
+        assert set(rows(shown.collect())) <= set(rows(stored.select(shown.columns).collect()))
+        if table == "raw_listings":
+            assert shown.columns == stored.columns
