@@ -1,18 +1,27 @@
 """Accepts or blocks web addresses by rules first and by two character language models otherwise.
 
-One Markov model learns the characters of accepted addresses, one those of rejected ones. Each
-mixes contexts of two, one and no characters, a longer context counting more the more often it was
-seen relative to the variety after it (Witten-Bell smoothing). An address is blocked if the rejected
-model explains it better by more than a threshold per character; the threshold is calibrated on
-examples that the models did not see. Everything is DataFrame expressions: addresses are folded to 32
-symbols, so both models together are a table of at most 32 x 32 x 32 log ratios whatever the size of
-the corpus, which is why it can be broadcast.
-
-Examples come from the addresses themselves: those whose host has a listed word are rejected ones,
-the rest accepted ones, unless a rule blocks them.
-
-Defined results: an address that is null or has no ``://`` has empty host and path; where one kind
-of example is missing, everything without a rule is allowed; repeated rows get the same verdict.
+One Markov model learns the characters of accepted addresses, one those of rejected ones. Each mixes
+contexts of five characters down to none, a longer context counting more the more often it was seen
+relative to the variety after it (Witten-Bell smoothing). An address is blocked if the rejected model
+explains it better by more than a threshold per character; the threshold is calibrated on the examples.
+
+Examples are the addresses whose host has a listed word (rejected, as are the words themselves) and
+those that a rule allows (accepted). Nothing else counts as accepted at first. The models made of these
+examples judge every site without a listed word, those that a rule allows too, as it may allow a folder
+on any site; second models learn from what the first ones found, and decide. Only where rules allow no
+address do all those without a listed word stand in for accepted examples.
+
+Hosts are dealt into folds, those that differ only in their last part into the same one, and an address
+is always judged by models that saw no host of its fold, so no label confirms itself. Rules pick by the
+ends of hosts and the first folders of paths, which says nothing about the sites behind them; the models
+therefore leave out the host's last part and the first folder.
+
+Everything is DataFrame expressions. Runs of characters are counted in a table that grows with the
+corpus and is joined by the run. Runs that hold at least one in ``COMMON`` of all characters are at most
+``COMMON`` many, so they are broadcast; no other run has enough rows to burden one task.
+
+Defined results: an address that is null or has no ``://`` has empty host and path; where no host has a
+listed word, everything without a rule is allowed; repeated rows get the same verdict.
 """
 
 from __future__ import annotations
@@ -34,7 +43,10 @@ RULES = (
 # Words that mark a host as an example of unwanted sites.
 REJECTED_WORDS = ("ads", "adult", "bet", "casino", "gambling", "poker", "porn", "sex", "track", "tracker", "viagra", "xxx")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SYMBOLS = 32  # the characters @ A-Z [ \ ] ^ _ : start, letters, digit, slash, dot, hyphen, any other
+CONTEXT = 5  # characters before the one that is predicted
+FOLDS = 5
+COMMON = 10_000
+START, END = "\x02", "\x03"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -52,73 +64,109 @@ def rule_for(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return text, verdict
 
 
-def grams(urls: DataFrame) -> DataFrame:
-    """``urls`` (url, host, path and more) with one row for each run of three symbols, numbered in ``gram``."""
-    folded = F.translate(F.concat("host", "path"), LOWER + UPPER + "0123456789/.-", UPPER + UPPER + "[" * 10 + "\\]^")
-    folded = F.concat(F.lit("@@"), F.regexp_replace(folded, r"[^A-Z\[\\\]^]", "_"))
-    coded = urls.withColumn("codes", F.transform(F.split(folded, ""), lambda symbol: F.ascii(symbol) - 64))
-    # Two start symbols come first, so an empty address has no run.
-    runs = F.transform(
-        F.slice("codes", F.lit(3), F.greatest(F.size("codes") - 2, F.lit(0))),
-        lambda code, i: F.get("codes", i) * SYMBOLS**2 + F.get("codes", i + 1) * SYMBOLS + code,
-    )
-    return coded.withColumn("gram", F.explode(runs)).drop("codes")
-
-
-def _smoothed(n: str) -> Column:
-    """Probability of a run's last symbol after its first two, from the counts ``n`` of all runs x, y, z."""
-
-    def total(*by: str) -> Column:
-        return F.sum(n).over(Window.partitionBy(*by))
-
-    after_y = F.sum(F.when(F.col("x") == 0, F.col(f"{n}_yz") > 0).cast("int")).over(Window.partitionBy("y"))
-    after_xy = F.sum((F.col(n) > 0).cast("int")).over(Window.partitionBy("x", "y"))
-    none = (total("z") + 1) / (F.col(f"{n}_all") + SYMBOLS)
-    one = F.coalesce(F.try_divide(F.col(f"{n}_yz") + after_y * none, total("y") + after_y), none)
-    return F.coalesce(F.try_divide(F.col(n) + after_xy * one, total("x", "y") + after_xy), one)
-
-
-def log_ratios(examples: DataFrame) -> DataFrame:
-    """(gram, ratio) for every run of symbols: how much likelier the accepted model finds it, as a logarithm."""
-    counts = grams(examples).groupBy("gram").agg(F.count_if(~F.col("rejected")).alias("good"), F.count_if("rejected").alias("bad"))
-    totals = counts.agg(F.sum("good"), F.sum("bad")).first()
-    grid = examples.sparkSession.range(SYMBOLS**3).select(F.col("id").cast("int").alias("gram"))
-    table = grid.join(counts, "gram", "left").fillna(0, ["good", "bad"])
-    table = table.selectExpr("*", f"gram div {SYMBOLS**2} x", f"gram div {SYMBOLS} % {SYMBOLS} y", f"gram % {SYMBOLS} z")
-    for n, total in zip(("good", "bad"), totals, strict=True):
-        table = table.withColumns({f"{n}_yz": F.sum(n).over(Window.partitionBy("y", "z")), f"{n}_all": F.lit(total or 0)})
-    return table.select("gram", (F.log(_smoothed("good")) - F.log(_smoothed("bad"))).alias("ratio"))
-
-
-def scores(urls: DataFrame, ratios: DataFrame, *more: str) -> DataFrame:
-    """(url, score): mean log ratio per symbol of each distinct address."""
-    return grams(urls).join(F.broadcast(ratios), "gram").groupBy("url", *more).agg(F.avg("ratio").alias("score"))
+def judged_parts(host: Column, path: Column) -> tuple[Column, Column]:
+    """What the models read: the host without its last part and the path without its first folder."""
+    return F.regexp_replace(host, r"\.[^.]*$", ""), F.regexp_replace(path, r"^/[^/]*(?=/)", "")
+
+
+def runs(addresses: DataFrame) -> DataFrame:
+    """``addresses`` (name and more) with one row for each character of the name: the ``run`` that ends with it."""
+    characters = F.split(F.concat(F.lit(START * CONTEXT), "name", F.lit(END)), "")
+    listed = addresses.withColumn("characters", characters).drop("name")
+    ends = F.sequence(F.lit(CONTEXT), F.size("characters") - 1)
+    run = F.transform(ends, lambda end: F.concat(*[F.get("characters", end - back) for back in range(CONTEXT, -1, -1)]))
+    return listed.withColumn("run", F.explode(run)).drop("characters")
+
+
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """(fold, run, ratio): how much likelier the accepted model finds a run's last character, as a logarithm.
+
+    ``counts`` has (fold, run, good, bad), the occurrences in examples that the fold's models may learn
+    from; runs without any get their ratio from shorter contexts. A key of these joins and windows has at
+    most one row for each character of the alphabet, however often its runs occur.
+    """
+    kinds = ("good", "bad")
+    endings = F.transform(F.sequence(F.lit(1), F.lit(CONTEXT + 1)), lambda size: F.struct(size.alias("size"), F.right("run", size).alias("run")))
+    levels = counts.select("fold", *kinds, F.inline(endings)).groupBy("fold", "size", "run").agg(*[F.sum(n).alias(n) for n in kinds])
+    after = Window.partitionBy("fold", "size", F.expr("left(run, size - 1)"))
+    levels = levels.withColumn("letters", F.count("*").over(after))
+    levels = levels.withColumns({f"{n}_all": F.sum(n).over(after) for n in kinds} | {f"{n}_next": F.count_if(F.col(n) > 0).over(after) for n in kinds})
+    levels = saved(levels)
+
+    def chance(n: str, shorter: Column) -> Column:
+        return F.coalesce(F.try_divide(F.col(n) + F.col(f"{n}_next") * shorter, F.col(f"{n}_all") + F.col(f"{n}_next")), shorter)
+
+    # Without any context, each character counts once more, so that those no example has keep a chance.
+    model = levels.where("size = 1").select("fold", "run", *[((F.col(n) + 1) / (F.col(f"{n}_all") + F.col("letters"))).alias(n) for n in kinds])
+    for size in range(2, CONTEXT + 2):
+        shorter = model.select("fold", F.col("run").alias("ending"), *[F.col(n).alias(f"{n}_shorter") for n in kinds])
+        level = levels.where(F.col("size") == size).withColumn("ending", F.right("run", F.lit(size - 1))).join(shorter, ["fold", "ending"])
+        model = level.select("fold", "run", *[chance(n, F.col(f"{n}_shorter")).alias(n) for n in kinds])
+    return model.select("fold", "run", (F.log("good") - F.log("bad")).alias("ratio"))
+
+
+def scores(addresses: DataFrame, examples: DataFrame, words=REJECTED_WORDS) -> DataFrame:
+    """(address, score): mean log ratio per character of each address, by models that saw no host of its fold.
+
+    ``addresses`` has (address, fold, name), ``examples`` (address, rejected).
+    """
+    spark = addresses.sparkSession
+    listed = runs(spark.createDataFrame([(word,) for word in words], "name string")).select("run", F.lit(-1).alias("fold"), F.lit(True).alias("rejected"))
+    known = addresses.join(examples, "address", "left").select("fold", "name", "rejected")
+    seen = runs(known).select("run", "fold", "rejected").union(listed).groupBy("run", "fold")
+    seen = seen.agg(F.count("*").alias("n"), F.count_if(~F.col("rejected")).alias("good"), F.count_if("rejected").alias("bad"))
+    each = seen.withColumnRenamed("fold", "own").withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+    others = [F.sum(F.when(F.col("own") != F.col("fold"), F.col(n)).otherwise(0)).alias(n) for n in ("good", "bad")]
+    counts = each.groupBy("fold", "run").agg(*others, F.sum(F.when(F.col("own") == F.col("fold"), F.col("n")).otherwise(0)).alias("n"))
+    counts = saved(counts)
+    everything = counts.agg(F.sum("n")).first()[0] or 0
+    ratios = saved(log_ratios(counts.drop("n")).join(counts.where("n > 0").select("fold", "run", "n"), ["fold", "run"]))
+    common = F.broadcast(ratios.where(F.col("n") >= everything / COMMON).drop("n"))
+    rare = ratios.where(F.col("n") < everything / COMMON).drop("n")
+    rows = runs(addresses)
+    found = rows.join(common, ["fold", "run"]).select("address", "ratio")
+    found = found.union(rows.join(common, ["fold", "run"], "left_anti").join(rare, ["fold", "run"]).select("address", "ratio"))
+    return found.groupBy("address").agg(F.avg("ratio").alias("score"))
 
 
 def threshold(scored: DataFrame) -> float | None:
-    """The score below which blocking errs least, errors on both kinds of example counting as shares of their kind."""
-    bins = scored.groupBy(F.round("score", 2).alias("at")).agg(F.count_if(~F.col("rejected")).alias("good"), F.count_if("rejected").alias("bad"))
-    upward, everything = Window.orderBy("at"), Window.partitionBy()
-    errors = F.try_divide(F.sum("good").over(upward), F.sum("good").over(everything)) - F.try_divide(F.sum("bad").over(upward), F.sum("bad").over(everything))
-    midway = (F.col("at") + F.coalesce(F.lead("at").over(upward), F.col("at"))) / 2
-    return bins.select(errors.alias("errors"), midway.alias("midway")).agg(F.min_by("midway", "errors")).first()[0]
+    """The score below which addresses are blocked: halfway between what 95% of accepted examples reach and 95% of rejected ones stay below.
+
+    So a few wrong examples don't move it. Without accepted examples it is 0, where both models explain
+    an address alike; without rejected ones there is none.
+    """
+    score, rejected = F.col("score"), F.col("rejected")
+    good, bad = scored.agg(F.percentile_approx(F.when(~rejected, score), 0.05), F.percentile_approx(F.when(rejected, score), 0.95)).first()
+    return None if bad is None else 0.0 if good is None else (good + bad) / 2
 
 
 def url_verdicts(pages: DataFrame, rules=RULES, rejected_words=REJECTED_WORDS) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every page; score is null where a rule decides."""
-    host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", F.col("url").cast("string")).withColumns({"host": host, "path": path})
+    host, path = host_and_path(F.col("url").cast("string"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, by_rule = rule_for(F.col("host"), F.col("path"), rules)
     parts = parts.withColumns({"rule": rule, "by_rule": by_rule})
     listed = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, rejected_words)))
-    distinct = parts.where("host != ''").select("url", "host", "path", "by_rule").distinct()
-    examples = distinct.where(listed | F.col("by_rule").isNull() | (F.col("by_rule") == "allow")).withColumn("rejected", listed)
-    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    ratios = saved(log_ratios(examples.where(~held_out)))
-    limit = threshold(scores(examples.where(held_out), ratios, "rejected"))
-    scored = scores(distinct.where("by_rule is null"), ratios)
+    site, rest = judged_parts(F.col("host"), F.col("path"))
+    fold = F.pmod(F.xxhash64(site), F.lit(FOLDS)).cast("int")
+    addresses = parts.where("host != ''").select("host", "path", "by_rule").distinct().withColumns({"listed": listed, "name": F.concat(site, rest), "fold": fold})
+    addresses = saved(addresses.withColumn("address", F.monotonically_increasing_id()))
+    names = addresses.select("address", "fold", "name")
+    allowed = F.col("by_rule") == "allow"
+    if addresses.where(allowed & ~F.col("listed")).isEmpty():
+        allowed = F.lit(True)
+    sure = addresses.where(F.col("listed") | allowed).select("address", F.col("listed").alias("rejected"))
+    first = saved(scores(names, sure, rejected_words))
+    limit = F.lit(threshold(first.join(sure, "address"))).cast("double")
+    # A site is of one kind, so its addresses get one label, by their mean score.
+    sites = addresses.join(first, "address").groupBy("host").agg((F.avg("score") < limit).alias("below"))
+    rejected = F.col("listed") | F.coalesce("below", F.lit(False))
+    examples = saved(addresses.join(sites, "host").select("address", rejected.alias("rejected")))
+    final = saved(scores(names, examples, rejected_words))
+    limit = threshold(final.join(examples, "address"))
+    decided = addresses.where("by_rule is null").join(final, "address").select("host", "path", "score")
     verdict = F.coalesce("by_rule", F.when(F.col("score") < F.lit(limit).cast("double"), "block").otherwise("allow"))
-    return parts.join(scored, "url", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    return parts.join(decided, ["host", "path"], "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def query_url_filter(spark: SparkSession, root: str) -> DataFrame:
