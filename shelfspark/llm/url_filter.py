@@ -17,8 +17,8 @@ ends of hosts and the first folders of paths, which says nothing about the sites
 therefore leave out the host's last part and the first folder.
 
 Everything is DataFrame expressions. Runs of characters are counted in a table that grows with the
-corpus and is joined by the run. Runs that hold at least one in ``COMMON`` of all characters are at most
-``COMMON`` many, so they are broadcast; no other run has enough rows to burden one task.
+corpus and is joined by the run. Runs and hosts that hold at least one in ``COMMON`` of all rows are at
+most ``COMMON`` many, so they are broadcast; no other has enough rows to burden one task.
 
 Defined results: an address that is null or has no ``://`` has empty host and path; where no host has a
 listed word, everything without a rule is allowed; repeated rows get the same verdict.
@@ -105,6 +105,16 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return model.select("fold", "run", (F.log("good") - F.log("bad")).alias("ratio"))
 
 
+def with_values(rows: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with their key's row of ``values``, whose column n says how many rows have that key.
+
+    The keys of at least one in ``COMMON`` rows are broadcast, so that no key's rows meet in one task.
+    """
+    least = (values.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common, rare = F.broadcast(values.where(F.col("n") >= least).drop("n")), values.where(F.col("n") < least).drop("n")
+    return rows.join(common, keys).unionByName(rows.join(common, keys, "left_anti").join(rare, keys))
+
+
 def scores(addresses: DataFrame, examples: DataFrame, words=REJECTED_WORDS) -> DataFrame:
     """(address, score): mean log ratio per character of each address, by models that saw no host of its fold.
 
@@ -119,13 +129,8 @@ def scores(addresses: DataFrame, examples: DataFrame, words=REJECTED_WORDS) -> D
     others = [F.sum(F.when(F.col("own") != F.col("fold"), F.col(n)).otherwise(0)).alias(n) for n in ("good", "bad")]
     counts = each.groupBy("fold", "run").agg(*others, F.sum(F.when(F.col("own") == F.col("fold"), F.col("n")).otherwise(0)).alias("n"))
     counts = saved(counts)
-    everything = counts.agg(F.sum("n")).first()[0] or 0
     ratios = saved(log_ratios(counts.drop("n")).join(counts.where("n > 0").select("fold", "run", "n"), ["fold", "run"]))
-    common = F.broadcast(ratios.where(F.col("n") >= everything / COMMON).drop("n"))
-    rare = ratios.where(F.col("n") < everything / COMMON).drop("n")
-    rows = runs(addresses)
-    found = rows.join(common, ["fold", "run"]).select("address", "ratio")
-    found = found.union(rows.join(common, ["fold", "run"], "left_anti").join(rare, ["fold", "run"]).select("address", "ratio"))
+    found = with_values(runs(addresses), ratios, ["fold", "run"])
     return found.groupBy("address").agg(F.avg("ratio").alias("score"))
 
 
@@ -159,9 +164,9 @@ def url_verdicts(pages: DataFrame, rules=RULES, rejected_words=REJECTED_WORDS) -
     first = saved(scores(names, sure, rejected_words))
     limit = F.lit(threshold(first.join(sure, "address"))).cast("double")
     # A site is of one kind, so its addresses get one label, by their mean score.
-    sites = addresses.join(first, "address").groupBy("host").agg((F.avg("score") < limit).alias("below"))
+    sites = addresses.join(first, "address").groupBy("host").agg((F.avg("score") < limit).alias("below"), F.count("*").alias("n"))
     rejected = F.col("listed") | F.coalesce("below", F.lit(False))
-    examples = saved(addresses.join(sites, "host").select("address", rejected.alias("rejected")))
+    examples = saved(with_values(addresses, saved(sites), ["host"]).select("address", rejected.alias("rejected")))
     final = saved(scores(names, examples, rejected_words))
     limit = threshold(final.join(examples, "address"))
     decided = addresses.where("by_rule is null").join(final, "address").select("host", "path", "score")
