@@ -14,10 +14,9 @@ import logging
 import re
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from shelfspark import storage, tables
 from shelfspark.functions.html import PRODUCT_CARD, PRODUCT_FIELDS, Field, extract_cards, parse_selector
@@ -178,7 +177,20 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores)
 
 
-_CARD_KEYS = [("fetch_id", LongType()), ("crawl_id", LongType()), ("page", IntegerType())]
+def cards_in(html: Column, card: str, fields: list[tuple[str, str, str]]) -> Column:
+    """The cards of an HTML text: an array of structs of card_no and the raw field strings.
+
+    A plain function of the row, since Spark hands those about a hundred rows at a time: Arrow batches
+    are filled up to tens of megabytes of HTML, which each worker would hold several times over.
+    Spark is told not to repeat it, which also keeps joins of cards above it: below, they would shuffle HTML.
+    """
+    card_sel, specs = parse_selector(card), [Field.of(*f) for f in fields]
+    row = StructType([StructField("card_no", IntegerType())] + [StructField(f.name, StringType()) for f in specs])
+
+    def read(text: str | None) -> list[tuple]:
+        return [(n, *values) for n, values in enumerate(extract_cards(text, card_sel, specs), start=1)]
+
+    return F.udf(read, ArrayType(row), useArrow=False).asNondeterministic()(html)
 
 
 def raw_cards(
@@ -188,44 +200,14 @@ def raw_cards(
 ) -> DataFrame:
     """One row per card of every page row given: keys, card_no and the raw field strings.
 
-    Runs as ``mapInArrow`` over the rows where they are read; no HTML is shuffled.
+    Pages are parsed where they are read; no HTML is shuffled.
     """
-    card_sel = parse_selector(card)
-    field_specs = [Field.of(*f) for f in fields]
-    names = [f.name for f in field_specs]
-    out_schema = StructType(
-        [StructField(k, t) for k, t in _CARD_KEYS]
-        + [StructField("card_no", IntegerType())]
-        + [StructField(n, StringType()) for n in names]
-    )
-    arrow_schema = pa.schema(
-        [("fetch_id", pa.int64()), ("crawl_id", pa.int64()), ("page", pa.int32()), ("card_no", pa.int32())]
-        + [(n, pa.string()) for n in names]
-    )
-
-    def run(batches):
-        for batch in batches:
-            fetch_ids = batch.column("fetch_id").to_pylist()
-            crawl_ids = batch.column("crawl_id").to_pylist()
-            page_nos = batch.column("page").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            cols: list[list] = [[] for _ in range(4 + len(names))]
-            for i, html in enumerate(htmls):
-                for n, values in enumerate(extract_cards(html, card_sel, field_specs), start=1):
-                    cols[0].append(fetch_ids[i])
-                    cols[1].append(crawl_ids[i])
-                    cols[2].append(page_nos[i])
-                    cols[3].append(n)
-                    for j, v in enumerate(values):
-                        cols[4 + j].append(v)
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow_schema)], schema=arrow_schema)
-
     src = spread(
-        pages.where(may_hold_card(F.col("html"), card_sel)).select(
+        pages.where(may_hold_card(F.col("html"), parse_selector(card))).select(
             F.col("fetch_id").cast("bigint"), F.col("crawl_id").cast("bigint"), F.col("page").cast("int"), "html"
         )
     )
-    return src.mapInArrow(run, out_schema)
+    return src.select("fetch_id", "crawl_id", "page", F.inline(cards_in(F.col("html"), card, fields)))
 
 
 def listing_title(title_attr: Column) -> Column:
@@ -386,34 +368,13 @@ def extract_with_selectors(
     when ``strip`` is set.  Missing elements give NULL.  Every row of ``pages``
     with a ``page_id`` (or fetch_id) and ``html`` column is processed.
     """
-    card_sel = parse_selector(card)
-    specs = [Field.of(*f) for f in fields]
-    names = [f.name for f in specs]
-    out_schema = StructType(
-        [StructField("page_id", LongType()), StructField("card_no", IntegerType())]
-        + [StructField(n, StringType()) for n in names]
-    )
-    arrow_schema = pa.schema([("page_id", pa.int64()), ("card_no", pa.int32())] + [(n, pa.string()) for n in names])
-
-    def run(batches):
-        for batch in batches:
-            ids = batch.column("page_id").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            cols: list[list] = [[] for _ in range(2 + len(names))]
-            for i, html in enumerate(htmls):
-                for n, values in enumerate(extract_cards(html, card_sel, specs), start=1):
-                    cols[0].append(ids[i])
-                    cols[1].append(n)
-                    for j, v in enumerate(values):
-                        cols[2 + j].append(v)
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow_schema)], schema=arrow_schema)
-
     key = "page_id" if "page_id" in pages.columns else "fetch_id"
-    candidates = pages.where(may_hold_card(F.col("html"), card_sel))
-    out = spread(candidates.select(F.col(key).cast("bigint").alias("page_id"), "html")).mapInArrow(run, out_schema)
+    candidates = pages.where(may_hold_card(F.col("html"), parse_selector(card)))
+    src = spread(candidates.select(F.col(key).cast("bigint").alias("page_id"), "html"))
+    out = src.select("page_id", F.inline(cards_in(F.col("html"), card, fields)))
     if strip:
         out = out.select(
-            "page_id", "card_no", *[strip_unicode(F.col(n)).alias(n) if f.read == "text" else F.col(n) for n, f in zip(names, specs)]
+            "page_id", "card_no", *[strip_unicode(F.col(n)).alias(n) if read == "text" else F.col(n) for n, _, read in fields]
         )
     return out
 

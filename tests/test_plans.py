@@ -91,6 +91,20 @@ def test_html_is_not_shuffled_when_the_scan_is_wide(spark, root, scratch):
         assert html_exchanges(df) == []
 
 
+def test_pages_reach_the_parser_in_small_groups_and_before_any_join(spark, root):
+    fetches = tables.catalogue_pages(spark, root)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        for df in [pages.extract_listings(fetches).select("crawl_id", "page", "card_no"), pages.query_extract_with_custom_selectors(spark, root)]:
+            text = plan(df)
+            assert "BatchEvalPython" in text and "MapInArrow" not in text and "ArrowEval" not in text
+            assert all("RoundRobinPartitioning" in body for body in html_exchanges(df))
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_one_upload_date_reads_one_directory(spark, root, scratch):
     from datetime import datetime, timezone
 
