@@ -105,6 +105,13 @@ def test_pages_reach_the_parser_in_small_groups_and_before_any_join(spark, root)
         spark.conf.set(key, before)
 
 
+def test_landing_parses_pages_in_small_groups(spark, root):
+    from shelfspark.plans.ingest import crawl_records
+
+    text = plan(crawl_records(tables.catalogue_pages(spark, root), limit=10))
+    assert "BatchEvalPython" in text and "MapInArrow" not in text
+
+
 def test_one_upload_date_reads_one_directory(spark, root, scratch):
     from datetime import datetime, timezone
 
